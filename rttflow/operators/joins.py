@@ -1,0 +1,39 @@
+"""Joins against small sides whose size is checked before broadcasting.
+
+A side is broadcast only when a cheap count proves it is under a row bound;
+otherwise the join is left to the planner (shuffle joins, adaptive execution).
+The counts used here are of metadata-sized tables (file manifests, lookups,
+dimension tables), never of the fact lines.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows broadcast to every executor. Narrow keyed rows of this
+# many entries stay in the tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def maybe_broadcast(small: DataFrame, bound_rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast when its row count is known to be <= ``max_rows``.
+
+    ``bound_rows`` is an upper bound the caller already knows (for instance the
+    size of the table ``small`` was derived from); without it the rows are
+    counted.
+    """
+    n = bound_rows if bound_rows is not None else small.count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    bound_rows: int | None = None,
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``big.join(small, on, how)`` broadcasting ``small`` when its size is proven small."""
+    return big.join(maybe_broadcast(small, bound_rows, max_rows), on, how)
