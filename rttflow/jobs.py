@@ -237,3 +237,232 @@ def treatment_function_dimension(spark, folder):
 
 def region_dimension(spark, folder):
     return geography.region_dimension(read_geo_lookup(spark, folder))
+
+
+# Warehouse load, restart and streaming. These write under a fresh folder in
+# the session's checkpoint folder and return what was stored.
+
+
+def _median_arrival(files: DataFrame):
+    """The middle arrival time of the delivered files (an approximate percentile)."""
+    from pyspark.sql import functions as F
+
+    return files.select(F.percentile_approx(F.col("received_at").cast("double"), 0.5).alias("t")).first()["t"]
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load in two scheduled runs (files received by mid-way, then the rest) and
+    rerun once; return the stored facts."""
+    from pyspark.sql import functions as F
+
+    from rttflow.warehouse.load import load
+    from rttflow.warehouse.store import Warehouse, new_work_folder
+
+    extract = _extract(spark, folder)
+    root = new_work_folder(spark, "incremental-load")
+    cutoff = _median_arrival(extract.files)
+    if cutoff is not None:
+        import datetime as dt
+
+        load(spark, extract, root, received_by=dt.datetime.fromtimestamp(cutoff, dt.timezone.utc))
+    load(spark, extract, root)
+    load(spark, extract, root)
+    return Warehouse(spark, root).facts()
+
+
+class _Stop(Exception):
+    """Raised by the stop hook to interrupt a load."""
+
+
+def load_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a load right after its fact write (before publishing), rerun it, and
+    return the stored facts."""
+    from rttflow.warehouse.load import load
+    from rttflow.warehouse.store import Warehouse, new_work_folder
+
+    extract = _extract(spark, folder)
+    root = new_work_folder(spark, "restart-load")
+
+    def stop_after_facts(step: str) -> None:
+        if step == "facts":
+            raise _Stop(step)
+
+    try:
+        load(spark, extract, root, on_step=stop_after_facts)
+    except _Stop:
+        pass
+    load(spark, extract, root)
+    return Warehouse(spark, root).facts()
+
+
+def region_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the region table and the care-board map from the lookup; return the map."""
+    from rttflow.warehouse.load import refresh_regions
+    from rttflow.warehouse.store import Warehouse, new_work_folder
+
+    root = new_work_folder(spark, "region-refresh")
+    geo = read_geo_lookup(spark, folder)
+    refresh_regions(spark, geo, root)
+    refresh_regions(spark, geo, root)
+    return Warehouse(spark, root).read("dim_icb_region_map")
+
+
+def _stream_all(spark: SparkSession, folder: str) -> str:
+    import os
+
+    from rttflow.streaming.ingest import start_ingest
+    from rttflow.warehouse.store import new_work_folder
+
+    extract = _extract(spark, folder)
+    root = new_work_folder(spark, "stream")
+    checkpoint = os.path.join(root, "_checkpoint")
+    for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
+        q = start_ingest(spark, folder, extract.files, root, checkpoint)
+        q.awaitTermination()
+    return root
+
+
+def streaming_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the line table into the warehouse, restart once, return the facts."""
+    from rttflow.warehouse.store import Warehouse
+
+    return Warehouse(spark, _stream_all(spark, folder)).facts()
+
+
+def streaming_monthly_breach_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly national rate kept current by the ingest stream."""
+    from rttflow.streaming.ingest import monthly_breach_rate
+
+    return monthly_breach_rate(spark, _stream_all(spark, folder))
+
+
+# Risk model.
+
+
+def _panel(spark: SparkSession, folder: str) -> DataFrame:
+    from rttflow.plans import model
+
+    return model.provider_month_panel(_facts(spark, folder, with_geo=True))
+
+
+def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from rttflow.plans import model
+
+    return model.model_dataset(_panel(spark, folder))
+
+
+def provider_month_panel(spark, folder):
+    return _panel(spark, folder)
+
+
+def feature_prior_rate(spark, folder):
+    from rttflow.plans import model
+
+    return model.with_features(_panel(spark, folder)).select("provider_code", "period_date", "prior_month_breach_rate_pct")
+
+
+def feature_expanding_mean(spark, folder):
+    from rttflow.plans import model
+
+    return model.with_features(_panel(spark, folder)).select("provider_code", "period_date", "avg_breach_rate_to_date")
+
+
+def feature_log_volume(spark, folder):
+    from rttflow.plans import model
+
+    return model.with_features(_panel(spark, folder)).select("provider_code", "period_date", "log_total_patients")
+
+
+def label_high_risk(spark, folder):
+    from rttflow.plans import model
+
+    return model.with_features(_panel(spark, folder)).select("provider_code", "period_date", "is_high_risk")
+
+
+def model_dataset(spark, folder):
+    return _model_rows(spark, folder)
+
+
+def temporal_split(spark, folder):
+    from rttflow.plans import model
+
+    return model.temporal_split(_model_rows(spark, folder))
+
+
+def region_one_hot(spark, folder):
+    from rttflow.plans import model
+
+    return model.region_one_hot(_model_rows(spark, folder))
+
+
+def standardize_features(spark, folder):
+    from rttflow.plans import model
+
+    return model.standardize_features(_model_rows(spark, folder))
+
+
+def _fitted(spark, folder):
+    from rttflow.plans import model
+
+    return model.fit(_model_rows(spark, folder))
+
+
+def risk_model_fit(spark, folder):
+    from rttflow.plans import model
+
+    return model.risk_model_fit(_fitted(spark, folder), spark)
+
+
+def risk_model_coefficients(spark, folder):
+    from rttflow.plans import model
+
+    return model.risk_model_coefficients(_fitted(spark, folder), spark)
+
+
+def risk_model_predict(spark, folder):
+    from rttflow.plans import model
+
+    return model.risk_model_predict(_fitted(spark, folder))
+
+
+def risk_model_metrics(spark, folder):
+    from rttflow.plans import model
+
+    return model.risk_model_metrics(model.risk_model_predict(_fitted(spark, folder)))
+
+
+def risk_model_confusion(spark, folder):
+    from rttflow.plans import model
+
+    return model.risk_model_confusion(model.risk_model_predict(_fitted(spark, folder)))
+
+
+def risk_model_class_report(spark, folder):
+    from rttflow.plans import model
+
+    return model.risk_model_class_report(model.risk_model_predict(_fitted(spark, folder)))
+
+
+def breach_risk_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel -> features -> split -> encode/standardize -> fit -> holdout scores.
+
+    Writes the coefficients and the scores under a fresh folder in the
+    session's checkpoint folder and returns the scores.
+    """
+    from pyspark.sql import functions as F
+
+    from rttflow.plans import model
+    from rttflow.warehouse.store import new_work_folder
+
+    fitted = _fitted(spark, folder)
+    scores = model.risk_model_metrics(model.risk_model_predict(fitted)).select(
+        F.lit(fitted.train_rows).cast("long").alias("train_rows"),
+        F.lit(fitted.test_rows).cast("long").alias("test_rows"),
+        "accuracy",
+        "precision",
+        "recall",
+    )
+    out = new_work_folder(spark, "risk-model")
+    model.risk_model_fit(fitted, spark).write.mode("overwrite").parquet(f"{out}/coefficients")
+    scores.write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")

@@ -25,6 +25,22 @@ GEO_QUERIES = {
     "region_lookup_refresh",
 }
 
+# Queries built on the model panel (geography and model definitions).
+MODEL_QUERIES = {
+    "provider_month_panel",
+    "feature_prior_rate",
+    "feature_expanding_mean",
+    "feature_log_volume",
+    "label_high_risk",
+    "model_dataset",
+    "temporal_split",
+    "region_one_hot",
+    "standardize_features",
+}
+
+# Queries whose result is the stored fact table.
+STORED_FACTS = {"incremental_load", "load_restart_after_stop", "streaming_extract_ingest"}
+
 
 @cache
 def _read(name: str) -> str:
@@ -33,15 +49,18 @@ def _read(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.endswith("_common"))
+    names = {p.stem for p in _HERE.glob("*.sql") if not p.stem.endswith("_common")} - {"stored_facts"}
+    return sorted(names | STORED_FACTS)
 
 
 def reference_sql(name: str) -> str:
     """The complete reference statement for query ``name``."""
-    body = _read(name)
+    body = _read("stored_facts" if name in STORED_FACTS else name)
     prefix = _read("facts_common")
-    if name in GEO_QUERIES:
+    if name in GEO_QUERIES or name in MODEL_QUERIES:
         prefix += _read("geo_common")
+    if name in MODEL_QUERIES:
+        prefix += _read("model_common")
     if not body.lstrip().startswith(","):
         body = "\n" + body
     return prefix + body

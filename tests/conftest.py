@@ -30,8 +30,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Jobs keep their working tables under the session's checkpoint folder;
     # tests supply a private one when the session has none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rttflow-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rttflow-ckpt-"))
     yield session
     session.stop()
 
