@@ -44,8 +44,14 @@ FACT_COLUMNS = [
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Facts of the latest month across all providers."""
-    facts = explode_facts(distinct_fact_lines(_extract(spark, folder)))
-    return latest(facts.select(*FACT_COLUMNS))
+    from pyspark.sql import functions as F
+
+    from rttflow.operators.measures import fact_line_periods
+
+    extract = _extract(spark, folder)
+    last = fact_line_periods(extract).agg(F.max("period_date")).scalar()
+    lines = distinct_fact_lines(extract).where(F.col("period_date") == last)
+    return explode_facts(lines).select(*FACT_COLUMNS)
 
 
 def national_breach_rate(spark, folder):

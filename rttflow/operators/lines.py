@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rttflow.functions.bands import BREACH_WEEKS, LONG_WAIT_WEEKS, Band, positive_sql, quote, sql_sum
+from rttflow.functions.bands import BREACH_WEEKS, LONG_WAIT_WEEKS, Band, quote
 from rttflow.functions.periods import period_to_date
 from rttflow.operators.joins import join_small
 from rttflow.sources.extract import (
@@ -87,8 +87,14 @@ def distinct_fact_lines(extract: Extract, lines: DataFrame | None = None) -> Dat
     return deduped.withColumn("period_date", period_to_date(PERIOD))
 
 
-def _sum_cells(indexes: list[int]) -> Column:
-    return F.expr(sql_sum([positive_sql(f"{COUNTS}[{i}]") for i in indexes]))
+def _positive_sum(start: int, count: int) -> Column:
+    """Sum of the positive cells among ``counts[start : start + count]`` (0-based)."""
+    if count <= 0:
+        return F.lit(0).cast("long")
+    return F.expr(
+        f"aggregate(slice({COUNTS}, {start + 1}, {count}), 0L, "
+        "(acc, x) -> acc + greatest(CAST(x AS BIGINT), 0L))"
+    )
 
 
 def with_line_measures(
@@ -100,16 +106,19 @@ def with_line_measures(
     """Add per-line ``fact_rows, total_patients, breaching_patients, patients_52plus``.
 
     Breaching bands start at ``breach_weeks`` or later, long-wait bands at
-    ``long_wait_weeks`` or later. Only positive cells count.
+    ``long_wait_weeks`` or later; bands are ordered by lower bound, so each
+    is a suffix of the ``counts`` array. Only positive cells count.
     """
-    all_idx = list(range(len(bands)))
-    fact_rows = F.expr(sql_sum([f"CAST(coalesce({COUNTS}[{i}] > 0, false) AS BIGINT)" for i in all_idx]))
+    n = len(bands)
+    first_breach = next((i for i, b in enumerate(bands) if b.lower >= breach_weeks), n)
+    first_long = next((i for i, b in enumerate(bands) if b.lower >= long_wait_weeks), n)
+    fact_rows = F.expr(f"aggregate({COUNTS}, 0L, (acc, x) -> acc + CAST(coalesce(x > 0, false) AS BIGINT))")
     return lines.select(
         "*",
         fact_rows.alias("fact_rows"),
-        _sum_cells(all_idx).alias("total_patients"),
-        _sum_cells([i for i, b in enumerate(bands) if b.lower >= breach_weeks]).alias("breaching_patients"),
-        _sum_cells([i for i, b in enumerate(bands) if b.lower >= long_wait_weeks]).alias("patients_52plus"),
+        _positive_sum(0, n).alias("total_patients"),
+        _positive_sum(first_breach, n - first_breach).alias("breaching_patients"),
+        _positive_sum(first_long, n - first_long).alias("patients_52plus"),
     )
 
 

@@ -48,6 +48,25 @@ class FactSet:
     specialties: DataFrame
     geo: DataFrame | None = None
     band_totals_builder: Callable[[], DataFrame] | None = None
+    latest_source: DataFrame | None = None
+
+    @property
+    def latest_period(self) -> Column:
+        """The last month with facts, as a scalar subquery.
+
+        It is computed from ``latest_source`` (a one-column ``period_date``
+        frame that needs no shuffle) when given, else from the measures.
+        """
+        src = self.latest_source if self.latest_source is not None else self.measures
+        return src.agg(F.max("period_date")).scalar()
+
+    def latest_measures(self) -> DataFrame:
+        """Measure rows of the latest month only.
+
+        The filter is on a grouping column of the line deduplication, so the
+        optimizer applies it before the lines are shuffled.
+        """
+        return self.measures.where(F.col("period_date") == self.latest_period)
 
     @property
     def band_totals(self) -> DataFrame:
@@ -74,9 +93,25 @@ class FactSet:
             specialties=treatment_function_dimension(extract, kept_lines(extract)),
             geo=geo,
             band_totals_builder=lambda: band_totals_from_extract(extract, part_types),
+            latest_source=fact_line_periods(extract, part_types),
         )
 
 
+def fact_line_periods(extract, part_types: list[str] | None = None) -> DataFrame:
+    """``period_date`` of every kept line that yields a fact (copies included).
+
+    Removing copies never changes which months have facts, so the latest month
+    can be found from this scan without the deduplication shuffle.
+    """
+    from rttflow.functions.periods import period_to_date
+    from rttflow.operators.lines import has_positive_cell, is_fact_line, kept_lines
+
+    lines = kept_lines(extract).where(is_fact_line() & has_positive_cell(extract.bands))
+    if part_types is not None:
+        lines = lines.where(F.col("rtt_part_type").isin(part_types))
+    return lines.select(period_to_date("period").alias("period_date"))
+
+
 def band_totals_from_extract(extract, part_types: list[str] | None = None) -> DataFrame:
     """Patients and facts per month and band: ``period_date, band_id, band_lower,
     band_upper, breach_flag, patients, facts``.

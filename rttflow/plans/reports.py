@@ -29,8 +29,7 @@ def _rate_cols(rounded: bool = True):
 
 def national_breach_rate(fs: FactSet) -> DataFrame:
     """Latest national breach rate; one row of nulls when there are no facts."""
-    monthly = latest(summarize(fs.measures, ["period_date"]))
-    one = monthly.agg(
+    one = fs.latest_measures().agg(
         F.sum("breaching_patients").cast("long").alias("breaching_patients"),
         F.sum("total_patients").cast("long").alias("total_patients"),
     )
@@ -39,7 +38,7 @@ def national_breach_rate(fs: FactSet) -> DataFrame:
 
 def provider_latest(fs: FactSet) -> DataFrame:
     """Latest-month measures per provider."""
-    return latest(summarize(fs.measures, ["period_date", "provider_code"]))
+    return summarize(fs.latest_measures(), ["provider_code"])
 
 
 def provider_breach_ranking(fs: FactSet, min_patients: int = MIN_PATIENTS, top_n: int = TOP_N) -> DataFrame:
@@ -84,7 +83,7 @@ def long_wait_ranking(fs: FactSet, min_patients: int = MIN_PATIENTS, top_n: int
 
 def specialty_breach_ranking(fs: FactSet) -> DataFrame:
     """Latest breach rate of every specialty code, ranked worst first, no floor."""
-    spec = latest(summarize(fs.measures, ["period_date", "treatment_function_code"]))
+    spec = summarize(fs.latest_measures(), ["treatment_function_code"])
     spec = spec.withColumn("_rate", pct("breaching_patients", "total_patients"))
     ranked = rank_desc(spec, "_rate", "breach_rank")
     return (
@@ -176,7 +175,7 @@ def national_rolling_average(fs: FactSet, months: int = ROLLING_MONTHS) -> DataF
 
 def breach_rate_by_part_type(fs: FactSet) -> DataFrame:
     """Latest national breach rate per pathway part type."""
-    pt = latest(summarize(fs.measures, ["period_date", "rtt_part_type"]))
+    pt = summarize(fs.latest_measures(), ["rtt_part_type"])
     return pt.select("rtt_part_type", "total_patients", "breaching_patients", _rate_cols()).orderBy("rtt_part_type")
 
 
@@ -220,7 +219,7 @@ def provider_monthly_rank(fs: FactSet, min_patients: int = MIN_PATIENTS) -> Data
 
 def commissioner_breach_rate(fs: FactSet) -> DataFrame:
     """Latest breach rate per non-null commissioner code, unknown names filled."""
-    cm = latest(summarize(fs.measures.where(F.col("commissioner_code").isNotNull()), ["period_date", "commissioner_code"]))
+    cm = summarize(fs.latest_measures().where(F.col("commissioner_code").isNotNull()), ["commissioner_code"])
     names = fs.commissioners.select("commissioner_code", "commissioner_name")
     return (
         cm.join(names, "commissioner_code", "left")
@@ -275,7 +274,7 @@ def unmapped_patient_share(fs: FactSet) -> DataFrame:
 
 def provider_specialty_breach_latest(fs: FactSet) -> DataFrame:
     """Latest breach rate of each provider in each specialty, no floor."""
-    ps = latest(summarize(fs.measures, ["period_date", "provider_code", "treatment_function_code"]))
+    ps = summarize(fs.latest_measures(), ["provider_code", "treatment_function_code"])
     return ps.select(
         "provider_code", "treatment_function_code", "total_patients", "breaching_patients", _rate_cols()
     ).orderBy("provider_code", "treatment_function_code")
@@ -283,7 +282,7 @@ def provider_specialty_breach_latest(fs: FactSet) -> DataFrame:
 
 def band_distribution_latest(fs: FactSet) -> DataFrame:
     """National patients per week band in the latest month, bands with facts only."""
-    lt = latest(fs.band_totals).where(F.col("facts") > 0)
+    lt = fs.band_totals.where((F.col("period_date") == fs.latest_period) & (F.col("facts") > 0))
     return lt.select(
         F.col("band_lower").cast("int").alias("band_lower"),
         F.col("band_upper").cast("int").alias("band_upper"),
@@ -306,7 +305,7 @@ def eda_region_comparison(fs: FactSet) -> DataFrame:
 
 
 def eda_specialty_comparison(fs: FactSet) -> DataFrame:
-    spec = latest(summarize(fs.measures, ["period_date", "treatment_function_code"]))
+    spec = summarize(fs.latest_measures(), ["treatment_function_code"])
     named = spec.join(fs.specialties, "treatment_function_code", "left")
     by_name = summarize(named, ["treatment_function_name"])
     return by_name.select("treatment_function_name", _rate_cols(rounded=False), "total_patients").orderBy(
