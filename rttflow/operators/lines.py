@@ -39,9 +39,13 @@ GRAIN = ["period_date", "provider_code", "commissioner_code", "treatment_functio
 def kept_lines(extract: Extract) -> DataFrame:
     """All lines of the files the load takes, every column kept.
 
-    The loaded-file list has at most one row per delivered file, a bound known
-    from the manifest, so it is broadcast into a semi join when that is small.
+    The loaded-file list has at most one row per delivered file. It is applied
+    as a scan filter when resolved (see ``Extract.loaded_file_names``), else
+    broadcast into a semi join when the manifest is small enough.
     """
+    names = extract.loaded_file_names
+    if names is not None:
+        return extract.rows.where(F.col("source_file").isin(names))
     files = loaded_files(extract).select("source_file")
     return join_small(extract.rows, files, "source_file", "left_semi", bound_rows=extract.file_count)
 

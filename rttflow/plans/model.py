@@ -181,8 +181,11 @@ def fit(rows: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> FittedMode
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
+    from rttflow.warehouse.store import work_root
+
     # The fit makes many passes; cut the lineage back to the extract lines with a
     # reliable checkpoint of the (provider-month sized) model rows.
+    work_root(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
     wide, _ = standardize(encode(rows))
     features = [c for c in wide.columns if c not in (*KEY, "split", "is_high_risk")]

@@ -36,6 +36,9 @@ PART_TYPE = "rtt_part_type"
 
 SUBTOTAL_CODE = "C_999"
 
+# Largest loaded-file list applied as a scan filter rather than a join.
+MAX_FILTER_FILES = 10_000
+
 
 class Extract:
     """The delivered extract lines and the delivery manifest."""
@@ -60,6 +63,21 @@ class Extract:
         """Number of delivered files; bounds every per-file table (a metadata count)."""
         return self.files.count()
 
+    @cached_property
+    def loaded_file_names(self) -> list[str] | None:
+        """Names of the files the load takes, resolved once, or None for a huge manifest.
+
+        The list is delivery metadata (at most one entry per delivered file).
+        Up to ``MAX_FILTER_FILES`` files it becomes an ``IN`` filter pushed into
+        the line-table scan, which lets Parquet skip row groups of other files;
+        beyond that the caller joins against the manifest instead.
+        """
+        if self.file_count > MAX_FILTER_FILES:
+            return None
+        from rttflow.sources.manifest import loaded_files
+
+        return sorted(r[0] for r in loaded_files(self).select("source_file").collect())
+
 
 def read_extract(spark: SparkSession, folder: str) -> Extract:
     """Read ``waitlist_rows`` and ``waitlist_files`` Parquet tables from ``folder``."""

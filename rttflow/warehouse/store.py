@@ -42,12 +42,22 @@ FACT_COLUMNS = [
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
+
+    A local-mode session without one gets a private temporary folder; on a
+    cluster the setting is required, since a machine-local folder would not be
+    visible to the executors.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rttflow-checkpoint-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
