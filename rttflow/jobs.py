@@ -66,6 +66,10 @@ def specialty_breach_ranking(spark, folder):
     return reports.specialty_breach_ranking(_facts(spark, folder))
 
 
+def specialty_long_wait_ranking(spark, folder):
+    return reports.specialty_long_wait_ranking(_facts(spark, folder))
+
+
 def icb_breach_rate(spark, folder):
     return reports.icb_breach_rate(_facts(spark, folder))
 
@@ -472,3 +476,89 @@ def breach_risk_training(spark: SparkSession, folder: str) -> DataFrame:
     model.risk_model_fit(fitted, spark).write.mode("overwrite").parquet(f"{out}/coefficients")
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+# Load steps as separate jobs: each returns what that step produces.
+
+
+def scan_monthly_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every file named like a full extract, as delivered."""
+    from pyspark.sql import functions as F
+
+    from rttflow.sources.manifest import EXTRACT_SUFFIX
+
+    return _extract(spark, folder).rows.where(F.col("source_file").endswith(EXTRACT_SUFFIX))
+
+
+def file_period_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered file with lines and the month of its line 1."""
+    from rttflow.sources.manifest import file_manifest
+
+    m = file_manifest(_extract(spark, folder)).where("has_lines")
+    return m.select("file_name", "chunk", "period_date").orderBy("file_name")
+
+
+def scan_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The geography lookup rows."""
+    return read_geo_lookup(spark, folder)
+
+
+def select_band_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Band headers of the first loaded file, in header order, with their column names."""
+    from pyspark.sql import functions as F
+
+    from rttflow.functions.bands import HEADER_BAND_PATTERN, header_to_column
+
+    h = dims.reference_header(_extract(spark, folder)).where(F.col("header").rlike(HEADER_BAND_PATTERN))
+    return h.select("position", "header", header_to_column(F.col("header")).alias("source_column")).orderBy("position")
+
+
+def band_id_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Band column name -> ``band_id``."""
+    return dims.band_dimension(_extract(spark, folder)).select("source_column", "band_id")
+
+
+def remove_total_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of loaded files without the ``C_999`` subtotal lines (null codes kept)."""
+    return dims.dimension_lines(_extract(spark, folder))
+
+
+def parse_period_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Each period text of the loaded lines with the month it denotes."""
+    from rttflow.functions.periods import period_to_date
+    from rttflow.operators.lines import kept_lines
+
+    lines = kept_lines(_extract(spark, folder))
+    return lines.select("period").distinct().select("period", period_to_date("period").alias("period_date"))
+
+
+def unpivot_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact of the loaded lines (one row per positive band cell)."""
+    return explode_facts(distinct_fact_lines(_extract(spark, folder))).select(*FACT_COLUMNS)
+
+
+def icb_region_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Care board -> region map from the lookup."""
+    return geography.icb_region_map(read_geo_lookup(spark, folder))
+
+
+def dimension_insert_new(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored providers after loading the delivery twice: members are inserted once."""
+    from rttflow.warehouse.load import load
+    from rttflow.warehouse.store import Warehouse, new_work_folder
+
+    extract = _extract(spark, folder)
+    root = new_work_folder(spark, "dimension-insert")
+    load(spark, extract, root)
+    load(spark, extract, root)
+    return Warehouse(spark, root).read("dim_providers")
+
+
+def fact_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts stored by one load of the delivery."""
+    from rttflow.warehouse.load import load
+    from rttflow.warehouse.store import Warehouse, new_work_folder
+
+    root = new_work_folder(spark, "fact-append")
+    load(spark, _extract(spark, folder), root)
+    return Warehouse(spark, root).facts()

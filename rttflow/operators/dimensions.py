@@ -48,32 +48,39 @@ def dimension_lines(extract: Extract) -> DataFrame:
     return kept_lines(extract).where(not_subtotal())
 
 
-def provider_dimension(extract: Extract, lines: DataFrame | None = None) -> DataFrame:
-    """``provider_code, provider_name, provider_parent_code, provider_parent_name``."""
+FIRST_FILE = "first_file"
+
+
+def _with_file(attrs: dict[str, str], with_first_file: bool) -> dict[str, str]:
+    return {**attrs, "source_file": FIRST_FILE} if with_first_file else attrs
+
+
+def provider_dimension(extract: Extract, lines: DataFrame | None = None, with_first_file: bool = False) -> DataFrame:
+    """``provider_code, provider_name, provider_parent_code, provider_parent_name``.
+
+    With ``with_first_file`` the file of the first line is added as ``first_file``.
+    """
     lines = dimension_lines(extract) if lines is None else lines
-    return first_by_line(
-        lines,
-        PROVIDER_CODE,
-        {
-            PROVIDER_NAME: "provider_name",
-            PROVIDER_PARENT_CODE: "provider_parent_code",
-            PROVIDER_PARENT_NAME: "provider_parent_name",
-        },
-        "provider_code",
-    )
+    attrs = {
+        PROVIDER_NAME: "provider_name",
+        PROVIDER_PARENT_CODE: "provider_parent_code",
+        PROVIDER_PARENT_NAME: "provider_parent_name",
+    }
+    return first_by_line(lines, PROVIDER_CODE, _with_file(attrs, with_first_file), "provider_code")
 
 
-def commissioner_dimension(extract: Extract, lines: DataFrame | None = None) -> DataFrame:
+def commissioner_dimension(extract: Extract, lines: DataFrame | None = None, with_first_file: bool = False) -> DataFrame:
     """Non-null commissioner codes; a missing name becomes the 'unknown' label after the pick."""
     lines = dimension_lines(extract) if lines is None else lines
+    attrs = {
+        COMMISSIONER_NAME: "commissioner_name",
+        COMMISSIONER_PARENT_CODE: "commissioner_parent_code",
+        COMMISSIONER_PARENT_NAME: "commissioner_parent_name",
+    }
     dim = first_by_line(
         lines.where(F.col(COMMISSIONER_CODE).isNotNull()),
         COMMISSIONER_CODE,
-        {
-            COMMISSIONER_NAME: "commissioner_name",
-            COMMISSIONER_PARENT_CODE: "commissioner_parent_code",
-            COMMISSIONER_PARENT_NAME: "commissioner_parent_name",
-        },
+        _with_file(attrs, with_first_file),
         "commissioner_code",
     )
     return dim.withColumn("commissioner_name", F.coalesce("commissioner_name", F.lit(UNKNOWN_COMMISSIONER)))

@@ -91,6 +91,27 @@ def distinct_fact_lines(extract: Extract, lines: DataFrame | None = None) -> Dat
     return deduped.withColumn("period_date", period_to_date(PERIOD))
 
 
+def distinct_lines(extract: Extract, lines: DataFrame | None = None) -> DataFrame:
+    """Every distinct kept line, subtotals and null specialties included.
+
+    Columns: the non-band line columns, ``counts``, ``line_no`` (first copy),
+    ``line_nos`` (every line number carrying this content, so repeats can be
+    reported) and ``period_date``. One hash aggregation; copies of one line
+    form a group, so ``line_nos`` stays small.
+    """
+    lines = kept_lines(extract) if lines is None else lines
+    packed = lines.select(*extract.line_columns, "line_no", pack_counts(extract.bands).alias(COUNTS))
+    grouped = packed.groupBy(*extract.line_columns, COUNTS).agg(
+        F.min("line_no").alias("line_no"), F.collect_set("line_no").alias("line_nos")
+    )
+    return grouped.withColumn("period_date", period_to_date(PERIOD))
+
+
+def fact_lines_of(distinct: DataFrame) -> DataFrame:
+    """The distinct lines that yield facts (real specialty, a positive cell)."""
+    return distinct.where(is_fact_line() & F.exists(COUNTS, lambda x: x > 0))
+
+
 def _positive_sum(start: int, count: int) -> Column:
     """Sum of the positive cells among ``counts[start : start + count]`` (0-based)."""
     if count <= 0:

@@ -122,24 +122,20 @@ def first_members(extract: Extract) -> tuple[DataFrame, DataFrame]:
     return prov, comm
 
 
-def load_audit(extract: Extract) -> DataFrame:
-    """One row per matching file with lines: lines read, subtotals, facts, new members."""
-    files = matching_files(extract)
-    lines = extract.rows
-    read = lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).cast("long").alias("rows_read"),
-        F.count_if(F.col(SPECIALTY_CODE).eqNullSafe(F.lit(SUBTOTAL_CODE))).cast("long").alias("_subtotals"),
-    )
-    facts = (
-        with_line_measures(distinct_fact_lines(extract), extract.bands)
-        .groupBy("source_file")
-        .agg(F.sum("fact_rows").cast("long").alias("_facts"))
-    )
-    prov, comm = first_members(extract)
-    new_p = prov.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("_new_p"))
-    new_c = comm.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("_new_c"))
+def audit_rows(
+    files: DataFrame,
+    read: DataFrame,
+    facts: DataFrame,
+    new_providers: DataFrame,
+    new_commissioners: DataFrame,
+) -> DataFrame:
+    """Assemble audit rows from per-file counts (all keyed by ``source_file``).
+
+    ``files``: ``source_file, loaded``; ``read``: ``rows_read, _subtotals``;
+    ``facts``: ``_facts``; ``new_*``: ``_new_p`` / ``_new_c``.
+    """
     out = files
-    for df in (read, facts, new_p, new_c):
+    for df in (read, facts, new_providers, new_commissioners):
         out = out.join(df, "source_file", "left")
     skipped = ~F.col("loaded")
 
@@ -157,32 +153,57 @@ def load_audit(extract: Extract) -> DataFrame:
     ).orderBy("file_name")
 
 
-def rejected_lines(extract: Extract) -> DataFrame:
+def lines_read(extract: Extract) -> DataFrame:
+    """Lines (repeats included) and subtotal lines per file: ``source_file, rows_read, _subtotals``."""
+    return extract.rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("long").alias("rows_read"),
+        F.count_if(F.col(SPECIALTY_CODE).eqNullSafe(F.lit(SUBTOTAL_CODE))).cast("long").alias("_subtotals"),
+    )
+
+
+def facts_per_file(fact_lines: DataFrame, bands) -> DataFrame:
+    """Facts per file from distinct fact lines: ``source_file, _facts``."""
+    return (
+        with_line_measures(fact_lines, bands)
+        .groupBy("source_file")
+        .agg(F.sum("fact_rows").cast("long").alias("_facts"))
+    )
+
+
+def load_audit(extract: Extract) -> DataFrame:
+    """One row per matching file with lines: lines read, subtotals, facts, new members."""
+    files = matching_files(extract).select("source_file", "loaded")
+    prov, comm = first_members(extract)
+    return audit_rows(
+        files,
+        lines_read(extract),
+        facts_per_file(distinct_fact_lines(extract), extract.bands),
+        prov.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("_new_p")),
+        comm.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("_new_c")),
+    )
+
+
+def rejected_lines(extract: Extract, distinct: DataFrame | None = None) -> DataFrame:
     """Lines of taken files that the load does not take, each with one reason.
 
     ``repeated_line``: an earlier line of the file is equal in every other
     column. Else ``null_specialty_code``. Else ``negative_count`` (its positive
-    cells still load). Exact copies (same ``line_no``) count once.
+    cells still load). Exact copies (same ``line_no``) count once. Built from
+    the distinct lines (one hash aggregation, no sort of the lines).
     """
-    bands = extract.bands
-    packed = kept_lines(extract).select(*extract.line_columns, "line_no", pack_counts(bands).alias(COUNTS)).distinct()
-    from pyspark.sql import Window
-
-    # Lines equal but for line_no share a partition of this window; such groups
-    # are copies of one line, so they stay small.
-    w = Window.partitionBy(*extract.line_columns, COUNTS)
-    flagged = packed.withColumn("_first", F.min("line_no").over(w))
-    negative = F.exists(COUNTS, lambda x: x < 0)
-    reason = (
-        F.when(F.col("line_no") > F.col("_first"), F.lit("repeated_line"))
-        .when(F.col(SPECIALTY_CODE).isNull(), F.lit("null_specialty_code"))
-        .when(negative, F.lit("negative_count"))
+    from rttflow.operators.lines import distinct_lines
+
+    d = distinct_lines(extract) if distinct is None else distinct
+    repeats = d.select(
+        "source_file",
+        F.explode(F.filter("line_nos", lambda x: x != F.col("line_no"))).alias("line_no"),
+        F.lit("repeated_line").alias("reason"),
     )
-    return (
-        flagged.select("source_file", "line_no", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .orderBy("source_file", "line_no")
+    reason = F.when(F.col(SPECIALTY_CODE).isNull(), F.lit("null_specialty_code")).when(
+        F.exists(COUNTS, lambda x: x < 0), F.lit("negative_count")
     )
+    firsts = d.select("source_file", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return repeats.unionByName(firsts).orderBy("source_file", "line_no")
 
 
 def constraint_violations(extract: Extract) -> DataFrame:

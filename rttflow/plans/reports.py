@@ -81,6 +81,25 @@ def long_wait_ranking(fs: FactSet, min_patients: int = MIN_PATIENTS, top_n: int
     )
 
 
+def specialty_long_wait_ranking(fs: FactSet) -> DataFrame:
+    """Latest share of patients waiting 52+ weeks per specialty code, ranked highest first."""
+    spec = summarize(fs.latest_measures(), ["treatment_function_code"])
+    spec = spec.withColumn("_share", pct("patients_52plus", "total_patients"))
+    ranked = rank_desc(spec, "_share", "long_wait_rank")
+    return (
+        ranked.join(fs.specialties, "treatment_function_code", "left")
+        .select(
+            "treatment_function_code",
+            "treatment_function_name",
+            "total_patients",
+            F.col("patients_52plus").alias("patients_52plus_weeks"),
+            pct_half_up("patients_52plus", "total_patients").alias("pct_waiting_52plus_weeks"),
+            "long_wait_rank",
+        )
+        .orderBy("long_wait_rank", "treatment_function_code")
+    )
+
+
 def specialty_breach_ranking(fs: FactSet) -> DataFrame:
     """Latest breach rate of every specialty code, ranked worst first, no floor."""
     spec = summarize(fs.latest_measures(), ["treatment_function_code"])

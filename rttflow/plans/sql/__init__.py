@@ -23,6 +23,8 @@ GEO_QUERIES = {
     "unmapped_patient_share",
     "region_dimension",
     "region_lookup_refresh",
+    "region_full_refresh",
+    "icb_region_map",
 }
 
 # Queries built on the model panel (geography and model definitions).
@@ -39,7 +41,10 @@ MODEL_QUERIES = {
 }
 
 # Queries whose result is the stored fact table.
-STORED_FACTS = {"incremental_load", "load_restart_after_stop", "streaming_extract_ingest"}
+STORED_FACTS = {"incremental_load", "load_restart_after_stop", "streaming_extract_ingest", "unpivot_to_fact", "fact_append"}
+
+# Queries whose statement is another query's.
+SAME_AS = {"region_full_refresh": "region_lookup_refresh", "icb_region_map": "region_lookup_refresh"}
 
 
 @cache
@@ -50,12 +55,12 @@ def _read(name: str) -> str:
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
     names = {p.stem for p in _HERE.glob("*.sql") if not p.stem.endswith("_common")} - {"stored_facts"}
-    return sorted(names | STORED_FACTS)
+    return sorted(names | STORED_FACTS | set(SAME_AS))
 
 
 def reference_sql(name: str) -> str:
     """The complete reference statement for query ``name``."""
-    body = _read("stored_facts" if name in STORED_FACTS else name)
+    body = _read("stored_facts" if name in STORED_FACTS else SAME_AS.get(name, name))
     prefix = _read("facts_common")
     if name in GEO_QUERIES or name in MODEL_QUERIES:
         prefix += _read("geo_common")

@@ -30,3 +30,28 @@ def icb_region_map(geo: DataFrame) -> DataFrame:
 def icb_regions(geo: DataFrame) -> DataFrame:
     """``icb_code, region_name``: each care board with the name of its region."""
     return icb_region_map(geo).join(region_dimension(geo), "region_code").select("icb_code", "region_name")
+
+
+# Column names of the published sub-location lookup file and their table names.
+LOOKUP_CSV_COLUMNS = {
+    "SICBL26CD": "sub_location_code",
+    "SICBL26CDH": "sub_location_ref",
+    "SICBL26NM": "sub_location_name",
+    "ICB26CD": "icb_code",
+    "ICB26CDH": "icb_ref",
+    "ICB26NM": "icb_name",
+    "NHSER26CD": "region_code",
+    "NHSER26CDH": "region_ref",
+    "NHSER26NM": "region_name",
+    "ObjectId": "object_id",
+}
+
+
+def read_geo_lookup_csv(spark, path: str) -> DataFrame:
+    """Read the lookup CSV (UTF-8 with BOM, quoted commas) into the ``geo_lookup`` shape."""
+    raw = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)
+    cols = []
+    for src, dst in LOOKUP_CSV_COLUMNS.items():
+        c = F.col(f"`{src}`")
+        cols.append((c.cast("long") if dst == "object_id" else c).alias(dst))
+    return raw.select(*cols)

@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from rttflow.operators import dimensions as dims
 from rttflow.operators.joins import join_small, maybe_broadcast
-from rttflow.operators.lines import distinct_fact_lines, explode_facts, with_line_measures
+from rttflow.operators.lines import distinct_lines, explode_facts, fact_lines_of
 from rttflow.plans import loading
 from rttflow.sources.extract import COMMISSIONER_CODE, SPECIALTY_CODE, SUBTOTAL_CODE, Extract
 from rttflow.sources.manifest import file_manifest
-from rttflow.warehouse.store import FACT_COLUMNS, Warehouse
+from rttflow.warehouse.store import FACT_COLUMNS, Warehouse, work_root
 
 StepHook = Callable[[str], None]
 
@@ -79,17 +79,15 @@ def files_to_load(wh: Warehouse, extract: Extract, publish_superseding: bool = F
     return m
 
 
-def _append_new_members(wh: Warehouse, table: str, key: str, candidates: DataFrame) -> int:
-    """Append rows of ``candidates`` whose ``key`` is not stored; returns how many."""
+def _new_members(wh: Warehouse, table: str, key: str, candidates: DataFrame) -> DataFrame:
+    """Candidates whose ``key`` is not stored yet, checkpointed to the shared folder.
+
+    The checkpoint cuts the lineage to the stored table before rows are
+    appended to the folder it reads.
+    """
     stored = wh.read(table)
     new = candidates if stored is None else candidates.join(stored.select(key), key, "left_anti")
-    # Materialize before writing into the folder the anti join reads.
-    new = new.cache()
-    n = new.count()
-    if n:
-        new.write.mode("append").parquet(wh.path(table))
-    new.unpersist()
-    return n
+    return new.checkpoint(eager=True)
 
 
 def load(
@@ -108,6 +106,7 @@ def load(
     Returns counts of what the run wrote.
     """
     wh = Warehouse(spark, root)
+    work_root(spark)  # checkpoints below need the session's shared folder
     if received_by is not None:
         files = extract.files.where(F.col("received_at") <= F.lit(received_by))
         names = files.select(F.col("file_name").alias("source_file"))
@@ -126,7 +125,11 @@ def load(
     # The batch behaves as if these were the only files delivered.
     batch = Extract(rows, join_small(extract.files, todo.select(F.col("source_file").alias("file_name")), "file_name", "left_semi", bound_rows=extract.file_count))
 
-    rejected = loading.rejected_lines(batch)
+    # One deduplication of the batch's lines, kept in the shared checkpoint
+    # folder; the quarantine, the facts and the audit all read it.
+    distinct = distinct_lines(batch).checkpoint(eager=True)
+
+    rejected = loading.rejected_lines(batch, distinct)
     rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(
         wh.path("quarantine")
     )
@@ -134,21 +137,26 @@ def load(
 
     dim_lines = dims.dimension_lines(batch)
     counts = {}
-    counts["new_providers"] = _append_new_members(wh, "dim_providers", "provider_code", dims.provider_dimension(batch, dim_lines))
-    on_step("dim_providers")
-    counts["new_commissioners"] = _append_new_members(
-        wh, "dim_commissioners", "commissioner_code", dims.commissioner_dimension(batch, dim_lines)
-    )
-    on_step("dim_commissioners")
-    counts["new_treatment_functions"] = _append_new_members(
-        wh, "dim_treatment_functions", "treatment_function_code", dims.treatment_function_dimension(batch)
-    )
-    on_step("dim_treatment_functions")
-
-    facts = explode_facts(distinct_fact_lines(batch)).withColumn("_created_at", F.current_timestamp())
+    per_file = {}
+    for table, key, candidates, tag in (
+        ("dim_providers", "provider_code", dims.provider_dimension(batch, dim_lines, with_first_file=True), "_new_p"),
+        ("dim_commissioners", "commissioner_code", dims.commissioner_dimension(batch, dim_lines, with_first_file=True), "_new_c"),
+        ("dim_treatment_functions", "treatment_function_code", dims.treatment_function_dimension(batch), None),
+    ):
+        new = _new_members(wh, table, key, candidates)
+        counts[table] = new.count()
+        if counts[table]:
+            new.drop(dims.FIRST_FILE).write.mode("append").parquet(wh.path(table))
+        if tag:
+            per_file[tag] = new.groupBy(F.col(dims.FIRST_FILE).alias("source_file")).agg(
+                F.count(F.lit(1)).cast("long").alias(tag)
+            )
+        on_step(table)
+
+    fact_lines = fact_lines_of(distinct)
+    facts = explode_facts(fact_lines).withColumn("created_at", F.current_timestamp())
     (
-        facts.select(*FACT_COLUMNS, "_created_at", "source_file")
-        .withColumnRenamed("_created_at", "created_at")
+        facts.select(*FACT_COLUMNS, "created_at", "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period_date", "source_file")
@@ -159,7 +167,13 @@ def load(
     todo.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(wh.path("published"))
     on_step("published")
 
-    audit = loading.load_audit(batch).withColumn("loaded_at", F.current_timestamp())
+    audit = loading.audit_rows(
+        todo.select("source_file", F.lit(True).alias("loaded")),
+        loading.lines_read(batch),
+        loading.facts_per_file(fact_lines, batch.bands),
+        per_file["_new_p"],
+        per_file["_new_c"],
+    ).withColumn("loaded_at", F.current_timestamp())
     audit.write.mode("append").parquet(wh.path("load_audit"))
     on_step("audit")
     todo.unpersist()

@@ -34,3 +34,19 @@ def test_csv_files_read_by_header_name(spark):
     a = rows["2026-04-s00-full-extract.csv"]
     assert (a.rtt_part_type, a.treatment_function_name) == ("A", "Surgery")
     assert [b.lower for b in ex.bands] == [0, 18, 104]
+
+
+def test_lookup_csv_maps_columns(spark):
+    from rttflow.sources.geography import icb_region_map, read_geo_lookup_csv
+
+    folder = tempfile.mkdtemp(prefix="geo-")
+    path = os.path.join(folder, "lookup.csv")
+    # Made-up lookup rows; one name carries a quoted comma.
+    with open(path, "w", encoding="utf-8-sig") as f:
+        f.write("SICBL26CD,SICBL26CDH,SICBL26NM,ICB26CD,ICB26CDH,ICB26NM,NHSER26CD,NHSER26CDH,NHSER26NM,ObjectId\n")
+        f.write('X1,01A,"Sub, One",E1,QA1,Board One,R1,Y1,North,2\n')
+        f.write("X2,01B,Sub Two,E1,QA1,Board One Later,R1,Y1,North,1\n")
+    geo = read_geo_lookup_csv(spark, path)
+    assert geo.where("sub_location_code = 'X1'").first().sub_location_name == "Sub, One"
+    m = icb_region_map(geo).collect()
+    assert [(r.icb_code, r.icb_name, r.region_code) for r in m] == [("QA1", "Board One Later", "Y1")]
