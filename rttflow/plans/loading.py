@@ -222,16 +222,10 @@ def constraint_violations(extract: Extract) -> DataFrame:
     cells = F.size(F.filter(COUNTS, lambda x: x > 0))
     null_spec = distinct.where(F.col(SPECIALTY_CODE).isNull()).agg(F.sum(cells).alias("n"))
 
+    from rttflow.plans.quality import duplicate_fact_grains
+
     real = distinct_fact_lines(extract).where(F.col(COMMISSIONER_CODE).isNotNull())
-    from rttflow.plans.quality import duplicate_grain_lines
-    from rttflow.operators.lines import explode_facts, GRAIN
-
-    dup_facts = explode_facts(duplicate_grain_lines(extract, real))
-    dup = (
-        dup_facts.groupBy(*GRAIN, "band_id")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .agg(F.sum(F.col("_c") - 1).alias("n"))
-    )
+    dup = duplicate_fact_grains(real, len(bands)).agg(F.sum(F.col("duplicate_count") - 1).alias("n"))
     dim_lines = dimension_lines(extract)
     prov = provider_dimension(extract, dim_lines)
     comm = commissioner_dimension(extract, dim_lines)

@@ -86,32 +86,37 @@ def dq_orphan_keys(fs: FactSet, bands: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_grain_lines(extract: Extract, lines: DataFrame) -> DataFrame:
-    """Distinct fact lines whose five-column grain (nulls equal) occurs on more than one line.
+def duplicate_fact_grains(lines: DataFrame, n_bands: int) -> DataFrame:
+    """Fact grains carried by more than one fact, from distinct fact lines.
 
-    The grain counts are a narrow aggregation; only lines of repeated grains,
-    a small remainder, are carried further.
+    One grouped aggregation on the five-column line grain (nulls group
+    together) counts, per band, the lines with a positive cell there; a band
+    counted more than once is a duplicated fact grain. Columns: the grain,
+    ``band_id`` and ``duplicate_count``.
     """
     key_cols = ["period_date", PROVIDER_CODE, COMMISSIONER_CODE, SPECIALTY_CODE, PART_TYPE]
-    grains = lines.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") > 1)
-    # Null-safe equality so that null commissioners group together.
-    cond = [lines[c].eqNullSafe(grains[c]) for c in key_cols]
-    dup = lines.join(maybe_broadcast(grains), cond, "left_semi")
-    return dup
+    aggs = [F.count(F.lit(1)).alias("_lines")]
+    aggs += [F.expr(f"count_if({COUNTS}[{i}] > 0)").alias(f"_b{i}") for i in range(n_bands)]
+    per_grain = lines.groupBy(*key_cols).agg(*aggs).where(F.col("_lines") > 1)
+    structs = ", ".join(f"named_struct('band_id', {i + 1}, 'duplicate_count', _b{i})" for i in range(n_bands))
+    exploded = per_grain.select(*key_cols, F.expr(f"inline(array({structs}))"))
+    return exploded.where(F.col("duplicate_count") > 1).select(
+        "period_date",
+        F.col(PROVIDER_CODE).alias("provider_code"),
+        F.col(COMMISSIONER_CODE).alias("commissioner_code"),
+        F.col(SPECIALTY_CODE).alias("treatment_function_code"),
+        F.col(PART_TYPE).alias("rtt_part_type"),
+        F.col("band_id").cast("int").alias("band_id"),
+        F.col("duplicate_count").cast("long").alias("duplicate_count"),
+    )
 
 
 def dq_duplicate_facts(extract: Extract) -> DataFrame:
     """Fact grains (six columns, nulls equal) carried by more than one fact."""
-    from rttflow.operators.lines import distinct_fact_lines, explode_facts
+    from rttflow.operators.lines import distinct_fact_lines
 
-    lines = distinct_fact_lines(extract)
-    facts = explode_facts(duplicate_grain_lines(extract, lines))
-    return (
-        facts.groupBy(*GRAIN, "band_id")
-        .agg(F.count(F.lit(1)).cast("long").alias("duplicate_count"))
-        .where(F.col("duplicate_count") > 1)
-        .orderBy(*GRAIN, "band_id")
-    )
+    dup = duplicate_fact_grains(distinct_fact_lines(extract), len(extract.bands))
+    return dup.orderBy(*GRAIN, "band_id")
 
 
 def _parent_matches(fs: FactSet) -> DataFrame:
