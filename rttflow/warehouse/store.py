@@ -143,6 +143,7 @@ class Warehouse:
 
         return FactSet(
             measures=measures,
+            latest_source=self.facts().select("period_date"),
             providers=self.read("dim_providers"),
             commissioners=self.read("dim_commissioners"),
             specialties=self.read("dim_treatment_functions"),
