@@ -103,3 +103,27 @@ def test_streaming_arrival_equals_batch(spark, extract):
     assert as_bag(wh.facts().collect()) == expected(extract)
     rates = {r.period_date.month: r.breach_rate_pct for r in monthly_breach_rate(spark, root).collect()}
     assert rates[3] == 35.0 and rates[4] == 52.27
+
+
+def test_warehouse_reports_equal_extract_reports(spark, data_root):
+    from rttflow.operators.measures import FactSet
+    from rttflow.plans import quality, reports
+    from rttflow.sources.extract import read_extract, read_geo_lookup
+
+    folder = os.path.join(data_root, "sf0.001")
+    ex = read_extract(spark, folder)
+    geo_df = read_geo_lookup(spark, folder)
+    root = fresh_root()
+    load(spark, ex, root)
+    from_wh = Warehouse(spark, root).fact_set(geo=geo_df)
+    from_ex = FactSet.from_extract(ex, geo=geo_df)
+    for report in (
+        reports.national_breach_rate,
+        reports.provider_breach_ranking,
+        reports.region_breach_rate,
+        reports.provider_month_on_month,
+        reports.band_distribution_latest,
+        reports.commissioner_breach_rate,
+        quality.dq_monthly_volume,
+    ):
+        assert as_bag(report(from_wh).collect()) == as_bag(report(from_ex).collect()), report.__name__
