@@ -36,6 +36,10 @@ from rttflow.warehouse.store import FACT_COLUMNS, Warehouse, work_root
 
 StepHook = Callable[[str], None]
 
+# Cap on rows per fact file, so that a large month and chunk splits into files
+# of a few hundred megabytes at most.
+MAX_RECORDS_PER_FILE = 20_000_000
+
 
 def _noop(step: str) -> None:
     return None
@@ -159,6 +163,7 @@ def load(
         facts.select(*FACT_COLUMNS, "created_at", "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("period_date", "source_file")
         .parquet(wh.path("facts"))
     )
