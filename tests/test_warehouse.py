@@ -127,3 +127,33 @@ def test_warehouse_reports_equal_extract_reports(spark, data_root):
         quality.dq_monthly_volume,
     ):
         assert as_bag(report(from_wh).collect()) == as_bag(report(from_ex).collect()), report.__name__
+
+
+def test_stream_failure_mid_batch_replays_without_loss_or_doubling(spark, extract):
+    import pyarrow.parquet as pq
+
+    from rttflow.streaming.ingest import start_ingest
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = fresh_root()
+    checkpoint = os.path.join(root, "_checkpoint")
+    for i, name in enumerate([MARCH, APRIL]):
+        part = extract.rows.where(extract.rows.source_file == name)
+        pq.write_table(part.toArrow(), os.path.join(landing, f"waitlist_rows-{i}.parquet"))
+    calls = {"facts": 0}
+
+    def fail_once_after_facts(step):
+        if step == "facts":
+            calls["facts"] += 1
+            if calls["facts"] == 1:
+                raise Stop(step)
+
+    q = start_ingest(spark, landing, extract.files, root, checkpoint, max_files_per_trigger=1, on_step=fail_once_after_facts)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    # Restart from the checkpoint: the failed micro-batch is replayed.
+    start_ingest(spark, landing, extract.files, root, checkpoint, max_files_per_trigger=1).awaitTermination()
+    want = as_bag(
+        explode_facts(distinct_fact_lines(extract)).where("period_date >= '2026-03-01'").select(*FACT_COLUMNS).collect()
+    )
+    assert as_bag(Warehouse(spark, root).facts().collect()) == want
