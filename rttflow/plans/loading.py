@@ -12,20 +12,13 @@ from pyspark.sql import functions as F
 
 from rttflow.functions.bands import HEADER_BAND_PATTERN
 from rttflow.functions.periods import period_to_date
-from rttflow.operators.dimensions import (
-    UNKNOWN_COMMISSIONER,
-    dimension_lines,
-    first_by_line,
-)
-from rttflow.operators.joins import join_small, maybe_broadcast
+from rttflow.operators.dimensions import dimension_lines, first_by_line
+from rttflow.operators.joins import join_small
 from rttflow.operators.lines import COUNTS, distinct_fact_lines, kept_lines, pack_counts, with_line_measures
 from rttflow.sources.extract import (
     COMMISSIONER_CODE,
-    COMMISSIONER_NAME,
-    PART_TYPE,
     PERIOD,
     PROVIDER_CODE,
-    PROVIDER_NAME,
     SPECIALTY_CODE,
     SUBTOTAL_CODE,
     Extract,
