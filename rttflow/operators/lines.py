@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rttflow.functions.bands import BREACH_WEEKS, LONG_WAIT_WEEKS, Band, quote
 from rttflow.functions.periods import period_to_date
-from rttflow.operators.joins import join_small
+from rttflow.operators.joins import join_small, maybe_broadcast
 from rttflow.sources.extract import (
     COMMISSIONER_CODE,
     PART_TYPE,
@@ -94,19 +94,40 @@ def distinct_fact_lines(extract: Extract, lines: DataFrame | None = None) -> Dat
 def distinct_lines(extract: Extract, lines: DataFrame | None = None) -> DataFrame:
     """Every distinct kept line, subtotals and null specialties included.
 
-    Columns: the non-band line columns, ``counts``, ``line_no`` (first copy),
-    ``line_nos`` (every line number carrying this content, so repeats can be
-    reported) and ``period_date``. One hash aggregation; copies of one line
-    form a group, so ``line_nos`` stays small.
+    Columns: the non-band line columns, ``counts``, ``line_no`` (first line
+    number carrying this content), ``last_line_no`` (the last one; it differs
+    from ``line_no`` only when the line was delivered more than once) and
+    ``period_date``. One hash aggregation with partial aggregation, so even a
+    line copied a great many times costs one row per task.
     """
     lines = kept_lines(extract) if lines is None else lines
     packed = lines.select(*extract.line_columns, "line_no", pack_counts(extract.bands).alias(COUNTS))
     grouped = packed.groupBy(*extract.line_columns, COUNTS).agg(
-        F.min("line_no").alias("line_no"), F.collect_set("line_no").alias("line_nos")
+        F.min("line_no").alias("line_no"), F.max("line_no").alias("last_line_no")
     )
     return grouped.withColumn("period_date", period_to_date(PERIOD))
 
 
+def repeated_lines(extract: Extract, distinct: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """``source_file, line_no`` of lines equal to an earlier line of the file in all but ``line_no``.
+
+    Only content groups seen under more than one line number take part: kept
+    lines are matched to those groups (null-safe on every column) and every
+    line number but the group's first is a repeat. The groups are broadcast
+    when their count is proven small; otherwise the planner's shuffle join
+    (with adaptive skew splitting) handles a group that holds many copies.
+    """
+    lines = kept_lines(extract) if lines is None else lines
+    content = [*extract.line_columns, COUNTS]
+    groups = distinct.where(F.col("line_no") != F.col("last_line_no")).select(
+        *[F.col(c).alias(f"_g_{c}") for c in content], F.col("line_no").alias("_first")
+    )
+    packed = lines.select(*extract.line_columns, "line_no", pack_counts(extract.bands).alias(COUNTS))
+    cond = [packed[c].eqNullSafe(F.col(f"_g_{c}")) for c in content]
+    matched = packed.join(maybe_broadcast(groups), cond, "inner")
+    return matched.where(F.col("line_no") != F.col("_first")).select("source_file", "line_no").distinct()
+
+
 def fact_lines_of(distinct: DataFrame) -> DataFrame:
     """The distinct lines that yield facts (real specialty, a positive cell)."""
     return distinct.where(is_fact_line() & F.exists(COUNTS, lambda x: x > 0))

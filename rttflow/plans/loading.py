@@ -181,21 +181,25 @@ def rejected_lines(extract: Extract, distinct: DataFrame | None = None) -> DataF
 
     ``repeated_line``: an earlier line of the file is equal in every other
     column. Else ``null_specialty_code``. Else ``negative_count`` (its positive
-    cells still load). Exact copies (same ``line_no``) count once. Built from
-    the distinct lines (one hash aggregation, no sort of the lines).
+    cells still load). Exact copies (same ``line_no``) count once. The other
+    reasons are read off the distinct lines (first copies); repeats come from
+    :func:`rttflow.operators.lines.repeated_lines`.
     """
-    from rttflow.operators.lines import distinct_lines
+    from rttflow.operators.lines import distinct_lines, repeated_lines
 
-    d = distinct_lines(extract) if distinct is None else distinct
-    repeats = d.select(
-        "source_file",
-        F.explode(F.filter("line_nos", lambda x: x != F.col("line_no"))).alias("line_no"),
-        F.lit("repeated_line").alias("reason"),
+    if distinct is None:
+        from rttflow.warehouse.store import work_root
+
+        # Read twice below (repeat groups and reasons): keep one computed copy.
+        work_root(extract.rows.sparkSession)
+        distinct = distinct_lines(extract).checkpoint(eager=True)
+    repeats = repeated_lines(extract, distinct).select(
+        "source_file", "line_no", F.lit("repeated_line").alias("reason")
     )
     reason = F.when(F.col(SPECIALTY_CODE).isNull(), F.lit("null_specialty_code")).when(
         F.exists(COUNTS, lambda x: x < 0), F.lit("negative_count")
     )
-    firsts = d.select("source_file", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    firsts = distinct.select("source_file", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
     return repeats.unionByName(firsts).orderBy("source_file", "line_no")
 
 

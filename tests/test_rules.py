@@ -130,3 +130,15 @@ def test_correlation_is_null_for_constant_size(spark):
     rows = [line(APRIL, i, a, f"P{i}", "I1", "C1", "C_100", "A", (100 - i * 10, 0, i * 10, 0, 0)) for i in range(1, 5)]
     r = reports.eda_size_correlation(FactSet.from_extract(make_extract(spark, rows))).first()
     assert r.providers == 4 and r.correlation is None
+
+
+def test_a_line_delivered_many_times_counts_once(spark):
+    a = "RTT-April-2026"
+    base = line(APRIL, 1, a, "P1", "I1", "C1", "C_100", "A", (5, 0, 7, 0, 0))
+    rows = [base[:1] + (n,) + base[2:] for n in range(1, 201)]  # 200 copies, made up for the test
+    rows.append(line(APRIL, 201, a, "P2", "I1", "C1", "C_100", "A", (1, 0, 0, 0, 0)))
+    ex = make_extract(spark, rows)
+    facts = explode_facts(distinct_fact_lines(ex)).collect()
+    assert sorted((f.provider_code, f.patient_count) for f in facts) == [("P1", 5), ("P1", 7), ("P2", 1)]
+    repeated = [r.line_no for r in loading.rejected_lines(ex).collect() if r.reason == "repeated_line"]
+    assert repeated == list(range(2, 201))
