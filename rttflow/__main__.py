@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
 
-    spark = SparkSession.builder.appName(f"rttflow-{args.command}").getOrCreate()
+    spark = SparkSession.builder.appName(f"rttflow-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "load":
         from rttflow.sources.extract import read_extract
         from rttflow.warehouse.load import load
