@@ -105,51 +105,3 @@ def band_header_columns(header: Column) -> dict[str, Column]:
 def quote(name: str) -> str:
     """A column name quoted for a SQL expression."""
     return "`" + name.replace("`", "``") + "`"
-
-
-def sql_sum(terms: list[str]) -> str:
-    """SQL text adding ``terms`` as a balanced tree (``0`` when empty).
-
-    Expressions over all bands are written as SQL text and parsed once: building
-    them from hundreds of Column objects costs a round trip per operation, and a
-    left-deep chain of a hundred additions is slow to analyse.
-    """
-    if not terms:
-        return "CAST(0 AS BIGINT)"
-    while len(terms) > 1:
-        paired = [f"({terms[i]} + {terms[i + 1]})" for i in range(0, len(terms) - 1, 2)]
-        if len(terms) % 2:
-            paired.append(terms[-1])
-        terms = paired
-    return terms[0]
-
-
-def positive_sql(cell: str) -> str:
-    """SQL for a band cell as a long, counting only positive cells (null and <= 0 give 0)."""
-    return f"greatest(CAST({cell} AS BIGINT), CAST(0 AS BIGINT))"
-
-
-def positive(c: str) -> Column:
-    """A band cell as a long, counting only positive cells (null and <= 0 give 0)."""
-    return F.expr(positive_sql(quote(c)))
-
-
-def sum_columns(terms: list[Column]) -> Column:
-    """Sum of long-typed terms as a balanced tree.
-
-    A left-deep chain of a hundred additions is slow to analyse; a balanced
-    tree keeps the expression depth logarithmic in the number of bands.
-    """
-    if not terms:
-        return F.lit(0).cast("long")
-    while len(terms) > 1:
-        paired = [terms[i] + terms[i + 1] for i in range(0, len(terms) - 1, 2)]
-        if len(terms) % 2:
-            paired.append(terms[-1])
-        terms = paired
-    return terms[0]
-
-
-def band_sum(bands: list[Band], min_lower: int = 0) -> Column:
-    """Sum of the positive cells of the bands whose lower bound is >= ``min_lower``."""
-    return F.expr(sql_sum([positive_sql(quote(b.column)) for b in bands if b.lower >= min_lower]))

@@ -85,7 +85,8 @@ def specialty_long_wait_ranking(fs: FactSet) -> DataFrame:
     """Latest share of patients waiting 52+ weeks per specialty code, ranked highest first."""
     spec = summarize(fs.latest_measures(), ["treatment_function_code"])
     spec = spec.withColumn("_share", pct("patients_52plus", "total_patients"))
-    ranked = rank_desc(spec, "_share", "long_wait_rank")
+    # Specialties are a fixed list of codes.
+    ranked = rank_desc(spec, "_share", "long_wait_rank", small_population=True)
     return (
         ranked.join(fs.specialties, "treatment_function_code", "left")
         .select(
@@ -104,7 +105,8 @@ def specialty_breach_ranking(fs: FactSet) -> DataFrame:
     """Latest breach rate of every specialty code, ranked worst first, no floor."""
     spec = summarize(fs.latest_measures(), ["treatment_function_code"])
     spec = spec.withColumn("_rate", pct("breaching_patients", "total_patients"))
-    ranked = rank_desc(spec, "_rate", "breach_rank")
+    # Specialties are a fixed list of codes.
+    ranked = rank_desc(spec, "_rate", "breach_rank", small_population=True)
     return (
         ranked.join(fs.specialties, "treatment_function_code", "left")
         .select(

@@ -142,3 +142,11 @@ def test_a_line_delivered_many_times_counts_once(spark):
     assert sorted((f.provider_code, f.patient_count) for f in facts) == [("P1", 5), ("P1", 7), ("P2", 1)]
     repeated = [r.line_no for r in loading.rejected_lines(ex).collect() if r.reason == "repeated_line"]
     assert repeated == list(range(2, 201))
+
+
+def test_small_population_rank_equals_bucketed_rank(spark):
+    rows = [("a", 10.0), ("b", 30.0), ("c", 30.0), ("d", None), ("e", 5.5)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    small = {r.k: r.rk for r in rank_desc(df, "v", "rk", small_population=True).collect()}
+    bucketed = {r.k: r.rk for r in rank_desc(df, "v", "rk").collect()}
+    assert small == bucketed == {"a": 3, "b": 1, "c": 1, "d": None, "e": 4}
