@@ -50,3 +50,24 @@ def test_lookup_csv_maps_columns(spark):
     assert geo.where("sub_location_code = 'X1'").first().sub_location_name == "Sub, One"
     m = icb_region_map(geo).collect()
     assert [(r.icb_code, r.icb_name, r.region_code) for r in m] == [("QA1", "Board One Later", "Y1")]
+
+
+def test_line_numbers_follow_file_order_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = os.path.join(folder, "2026-04-s00-full-extract.csv")
+    # Made-up lines; the provider code carries the line's position in the file.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(HEADER + "\n")
+        for i in range(3000):
+            f.write(f"RTT-April-2026,P{i:05d},Provider,I1,Board,C1,Comm,,,C_100,Surgery,A,1,2,3\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        ex = read_extract_csv(spark, [path])
+        assert ex.rows.rdd.getNumPartitions() > 1
+        rows = ex.rows.select("line_no", "provider_org_code").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    ordered = [r.provider_org_code for r in sorted(rows, key=lambda r: r.line_no)]
+    assert ordered == [f"P{i:05d}" for i in range(3000)]
+    assert min(r.line_no for r in rows) == 1
