@@ -189,7 +189,8 @@ def load(
 def refresh_regions(spark: SparkSession, geo: DataFrame, root: str, on_step: StepHook = _noop) -> DataFrame:
     """Replace the region table and the care-board map from the lookup, whole.
 
-    Returns the matched-provider report when providers are stored.
+    When providers are stored, the report of providers matched to a region is
+    written to ``region_match`` (replaced each refresh) and returned.
     """
     from rttflow.sources.geography import icb_region_map, region_dimension
 
@@ -203,7 +204,10 @@ def refresh_regions(spark: SparkSession, geo: DataFrame, root: str, on_step: Ste
         return spark.createDataFrame([(0, 0)], "total_providers bigint, matched_providers bigint")
     icb = maybe_broadcast(spark.read.parquet(wh.path("dim_icb_region_map")).select("icb_code"))
     joined = providers.join(icb, providers.provider_parent_code == icb.icb_code, "left")
-    return joined.agg(
+    report = joined.agg(
         F.count(F.lit(1)).cast("long").alias("total_providers"),
         F.count_if(F.col("icb_code").isNotNull()).cast("long").alias("matched_providers"),
-    )
+    ).withColumn("refreshed_at", F.current_timestamp())
+    report.write.mode("overwrite").parquet(wh.path("region_match"))
+    on_step("region_match")
+    return spark.read.parquet(wh.path("region_match"))

@@ -157,3 +157,17 @@ def test_stream_failure_mid_batch_replays_without_loss_or_doubling(spark, extrac
         explode_facts(distinct_fact_lines(extract)).where("period_date >= '2026-03-01'").select(*FACT_COLUMNS).collect()
     )
     assert as_bag(Warehouse(spark, root).facts().collect()) == want
+
+
+def test_region_refresh_replaces_tables_and_reports_matches(spark, extract):
+    from rttflow.warehouse.load import refresh_regions
+    from tests.fixtures import geo
+
+    root = fresh_root()
+    load(spark, extract, root)
+    first = refresh_regions(spark, geo(spark), root).first()
+    again = refresh_regions(spark, geo(spark), root).first()
+    assert (first.total_providers, first.matched_providers) == (again.total_providers, again.matched_providers) == (4, 3)
+    wh = Warehouse(spark, root)
+    assert sorted(r.icb_code for r in wh.read("dim_icb_region_map").collect()) == ["I1", "I3"]
+    assert wh.read("dim_regions").count() == 2
