@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rttflow.llm.bitmaps import bitmap, within
 from rttflow.llm.components import components
 from rttflow.llm.tables import staged
-from rttflow.llm.words import chunks, hash_words, mix, sequence_hash, text_bytes
+from rttflow.llm.words import Words, chunks, hash_words, mix, sequence_hash, text_bytes
 
 #: Words in a shingle.
 SHINGLE = 5
@@ -21,30 +21,38 @@ SHINGLE = 5
 COMMON = 20
 #: At most so many common shingles, the most frequent ones, are shipped to the tasks (16 MB).
 MOST_COMMON = 1 << 21
-#: Shingles with hashes below this are counted. Prefixes seldom reach beyond.
-COUNTED = np.uint64(1 << 63)
 #: Further token orders: each is the order of the shingles' hashes under another key.
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 #: Shingles counted by one task at a time.
 BLOCK = 1 << 22
 
 
-def shingle_sets(data: np.ndarray, edges: np.ndarray) -> Iterator[np.ndarray]:
+def shingle_sets(data: np.ndarray, edges: np.ndarray) -> Words:
     """Each text's distinct shingle hashes in ascending order; a text of fewer words is one shingle."""
     words = hash_words(data, edges)
     grams, first = words.grams(SHINGLE)
-    for i in range(len(edges) - 1):
-        found = grams[first[i] : first[i + 1]]
-        short = words.hashes[words.first[i] : words.first[i + 1]]
-        if len(found) or not len(short):
-            yield np.unique(found)
-        else:
-            yield sequence_hash(short)
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        grams[a:b].sort()
+    new = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
+    new[first[:-1][first[:-1] < len(grams)]] = True
+    sizes = np.diff(np.append(0, np.cumsum(new))[first])
+    grams, first = grams[new], np.append(0, np.cumsum(sizes))
+    short = np.flatnonzero((sizes == 0) & (np.diff(words.first) > 0))
+    if len(short):
+        whole = [sequence_hash(words.hashes[words.first[i] : words.first[i + 1]])[0] for i in short]
+        grams = np.insert(grams, first[short], whole)
+        sizes[short] = 1
+    return Words(grams, np.append(0, np.cumsum(sizes)))
 
 
-def set_id(shingles: np.ndarray) -> int:
-    """A 64-bit name of the set."""
-    return int(mix(np.array([mix(shingles ^ np.uint64(0xA0761D6478BD642F)).sum() ^ np.uint64(len(shingles))])).view(np.int64)[0])
+def set_names(sets: Words) -> np.ndarray:
+    """A 64-bit name of each set; those of empty sets mean nothing."""
+    sums = np.append(np.uint64(0), np.cumsum(mix(sets.hashes ^ np.uint64(0xA0761D6478BD642F))))
+    return mix((sums[sets.first[1:]] - sums[sets.first[:-1]]) ^ np.diff(sets.first).astype(np.uint64)).view(np.int64)
+
+
+def each(sets: Words) -> Iterator[np.ndarray]:
+    return (sets.hashes[a:b] for a, b in zip(sets.first[:-1], sets.first[1:], strict=True))
 
 
 def prefix_length(n):
@@ -81,78 +89,77 @@ def sets_of(docs: DataFrame) -> DataFrame:
 
     def name_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, edges in chunks(batches):
-            found = [(set_id(s) if len(s) else None, len(s)) for s in shingle_sets(data, edges)]
-            columns = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], ["doc_id", "set_id", "n_shingles"])
+            sets = shingle_sets(data, edges)
+            sizes = np.diff(sets.first)
+            names = pa.array(set_names(sets), mask=sizes == 0)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), names, pa.array(sizes)], ["doc_id", "set_id", "n_shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(name_all, f"doc_id {kind}, set_id long, n_shingles long")
 
 
-def common_shingles(docs: DataFrame, total: int) -> np.ndarray:
-    """The counted shingles that at least ``COMMON`` documents have, ascending, in their upper 52 bits or more.
+def block_bits(total: int) -> int:
+    """How many leading bits of a hash name its block, for ``total`` shingles in all documents."""
+    return max(6, int(total // BLOCK).bit_length())
+
+
+def common_shingles(docs: DataFrame, bits: int) -> np.ndarray:
+    """The shingles that at least ``COMMON`` documents have, ascending, by their first ``bits + 32`` bits.
 
     Tasks send each shingle of a chunk of texts once, with its count, as packed
-    arrays by block of the hash range. Equal upper bits of two shingles only
+    arrays by block of the hash range. Equal first bits of two shingles only
     make both look common, which changes their place in the order.
     """
-    bits = max(6, int(2 * total // BLOCK).bit_length())
-    shift = np.uint64(63 - bits)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, edges in chunks(batches):
-            counted = [s[: np.searchsorted(s, COUNTED)] for s in shingle_sets(data, edges)]
-            shingles, counts = np.unique(np.concatenate(counted), return_counts=True)
-            low = ((shingles >> (shift - np.uint64(32))) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-            edges = np.searchsorted(shingles >> shift, np.arange((1 << bits) + 1, dtype=np.uint64))
-            counts = np.minimum(counts, 65535).astype(np.uint16)
-            parts = [(k, low[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
-            if parts:
-                columns = [pa.array(c, t) for c, t in zip(zip(*parts, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "low", "counts"])
+            found, counts = np.unique(shingle_sets(data, edges).hashes >> np.uint64(32 - bits), return_counts=True)
+            cuts = np.searchsorted(found, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
+            low, counts = found.astype(np.uint32), np.minimum(counts, 65535).astype(np.uint16)
+            parts = [(k, low[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+            columns = [pa.array([p[k] for p in parts], t) for k, t in enumerate((pa.int32(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "low", "counts"])
 
     def count(block: pd.DataFrame) -> pd.DataFrame:
         low = np.frombuffer(b"".join(block["low"]), np.uint32)
         counts = np.frombuffer(b"".join(block["counts"]), np.uint16)
-        found, at = np.unique(low, return_inverse=True)
-        n = np.bincount(at, counts).astype(np.int64)
-        names = (found.astype(np.int64) | (int(block["block"].iloc[0]) << 32))[n >= COMMON]
-        return pd.DataFrame({"name": names, "n": n[n >= COMMON]})
+        order = np.argsort(low)
+        first = np.flatnonzero(np.append(True, np.diff(low[order]) != 0))
+        n = np.add.reduceat(counts[order], first, dtype=np.int64)
+        names = low[order][first].astype(np.int64) | (int(block["block"].iloc[0]) << 32)
+        return pd.DataFrame({"name": names, "n": n})[n >= COMMON]
 
     packed = docs.select("text").mapInArrow(pack, "block int, low binary, counts binary")
     frequent = packed.groupBy("block").applyInPandas(count, "name long, n long")
     top = frequent.orderBy(F.desc("n"), "name").limit(MOST_COMMON).select("name").toPandas()
-    return np.sort(top["name"].to_numpy(np.uint64)) << (shift - np.uint64(32))
+    return np.sort(top["name"].to_numpy(np.uint64))
 
 
-def postings(docs: DataFrame, common: np.ndarray, total: int) -> DataFrame:
-    """``token, set_id, n, rare``: each set's prefix in the first order, with common shingles last.
+def postings(docs: DataFrame, common: np.ndarray, bits: int) -> DataFrame:
+    """``token, set_id, n, shared, rare``: each set's prefix in the first order, with common shingles last.
 
-    ``rare`` tokens are known to be in fewer than ``COMMON`` documents.
+    ``n`` counts the set's shingles, ``shared`` the common ones among them.
     """
-    keep = np.uint64(2**64 - (1 << (63 - max(6, int(2 * total // BLOCK).bit_length()) - 32)))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, edges in chunks(batches):
-            out = []
-            for s in shingle_sets(data, edges):
-                if not len(s):
-                    continue
-                counted = s[: np.searchsorted(s, COUNTED)]
-                if len(common):
-                    cut = counted & keep
-                    often = common[np.minimum(np.searchsorted(common, cut), len(common) - 1)] == cut
-                else:
-                    often = np.zeros(len(counted), bool)
-                rare, p = counted[~often], prefix_length(len(s))
-                first = rare[:p] if len(rare) >= p else np.concatenate((rare, s[len(counted) :], counted[often]))[:p]
-                out.append((first, np.full(p, set_id(s)), np.full(p, len(s)), np.arange(p) < len(rare)))
-            if out:
-                token, name, n, rare = map(np.concatenate, zip(*out, strict=True))
-                columns = [pa.array(token.view(np.int64)), pa.array(name), pa.array(n.astype(np.int32)), pa.array(rare)]
-                yield pa.RecordBatch.from_arrays(columns, ["token", "set_id", "n", "rare"])
-
-    return docs.select("text").mapInArrow(prefixes, "token long, set_id long, n int, rare boolean")
+            sets = shingle_sets(data, edges)
+            n, start = np.diff(sets.first), sets.first[:-1]
+            often = np.zeros(len(sets.hashes), bool)
+            if len(common):
+                name = sets.hashes >> np.uint64(32 - bits)
+                often = common[np.minimum(np.searchsorted(common, name), len(common) - 1)] == name
+            upto = np.append(0, np.cumsum(often))
+            shared = upto[sets.first[1:]] - upto[start]
+            doc = np.repeat(np.arange(len(n)), n)
+            common_rank = upto[:-1] - upto[start][doc]
+            place = np.where(often, (n - shared)[doc] + common_rank, np.arange(len(doc)) - start[doc] - common_rank)
+            at = np.flatnonzero(place < prefix_length(n)[doc])
+            doc = doc[at]
+            columns = [sets.hashes[at].view(np.int64), set_names(sets)[doc], n[doc].astype(np.int32), shared[doc].astype(np.int32), ~often[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "set_id", "n", "shared", "rare"])
+
+    return docs.select("text").mapInArrow(prefixes, "token long, set_id long, n int, shared int, rare boolean")
 
 
 def rare_pairs(tokens: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ def verified(docs: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFrame:
         for batch in batches:
             near = within(bits, batch.column("key").to_numpy().view(np.uint64))
             for rows, data, edges in chunks([batch.filter(pa.array(near))]):
-                found = pa.array([set_id(s) if len(s) else None for s in shingle_sets(data, edges)], pa.int64())
+                found = pa.array(set_names(shingle_sets(data, edges)))
                 yield pa.RecordBatch.from_arrays([rows.column("key"), found, rows.column("text")], ["key", "set_id", "text"])
 
     texts = docs.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(pick, "key long, set_id long, text string")
@@ -207,8 +214,8 @@ def verified(docs: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, edges in chunks(batches, "text_a"):
-            other = shingle_sets(*text_bytes(rows.column("text_b")))
-            keep = [similar(x, y) for x, y in zip(shingle_sets(data, edges), other, strict=True)]
+            other = each(shingle_sets(*text_bytes(rows.column("text_b"))))
+            keep = [similar(x, y) for x, y in zip(each(shingle_sets(data, edges)), other, strict=True)]
             yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sides = [texts.select(F.col("set_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
@@ -222,7 +229,7 @@ def large_groups(tokens: DataFrame) -> DataFrame:
     """
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.25)))
     bands = F.explode(F.array(band, band + 1)).alias("band")
-    return staged(tokens.select("token", "set_id", "n", bands).distinct(), "large-groups")
+    return staged(tokens.select("token", "set_id", "n", "shared", bands).distinct(), "large-groups")
 
 
 def groups(docs: DataFrame) -> DataFrame:
@@ -236,28 +243,33 @@ def groups(docs: DataFrame) -> DataFrame:
 
     Sets that share a rare prefix token are all compared. A common token can
     belong to any number of sets, most of them near copies of each other. These
-    are first compared with one set each. What that leaves apart is then
-    compared pair by pair, so no link between two components is missed.
+    are first compared with one set only, the one with the fewest rare shingles.
+    What that leaves apart is then compared pair by pair, so no link between two
+    components is missed. Sets that meet in common tokens alone can agree in no
+    more shingles than each has common ones, which rules out most pairs.
     """
     names = staged(sets_of(docs), "set-names")
-    total = names.agg(F.sum("n_shingles")).first()[0] or 0
-    tokens = staged(postings(docs, common_shingles(docs, total), total), "postings")
+    bits = block_bits(names.agg(F.sum("n_shingles")).first()[0] or 0)
+    tokens = staged(postings(docs, common_shingles(docs, bits), bits), "postings")
     groups = large_groups(tokens.where("not rare"))
     bucket = ["token", "band"]
+    enough = "9 * least(shared, hub.shared) >= 4 * (n + hub.n)"
 
-    hubs = groups.groupBy(bucket).agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last")
-    stars = groups.join(hubs, bucket).where("set_id != a").select("a", F.col("set_id").alias("b"))
+    typical = F.min(F.struct(F.col("n") - F.col("shared"), "set_id", "n", "shared")).alias("hub")
+    hubs = groups.groupBy(bucket).agg(typical, F.count("*").alias("sets")).where("sets > 1")
+    stars = groups.join(hubs, bucket).where(f"set_id != hub.set_id and {enough}")
+    stars = stars.select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"))
     rare = rare_pairs(tokens.where("rare").select("token", "set_id", "n"))
     links = verified(docs, names, rare.union(stars).distinct())
     roots = components(links)
 
     root = F.coalesce("root", "set_id").alias("root")
-    placed = groups.join(roots, F.col("set_id") == F.col("node"), "left").select(*bucket, "set_id", "n", root)
+    placed = groups.join(roots, F.col("set_id") == F.col("node"), "left").select(*bucket, "set_id", "n", "shared", root)
     split = placed.groupBy(bucket).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     placed = staged(placed.join(split.select(bucket), bucket, "left_semi"), "apart")
-    left = placed.select(*bucket, F.col("set_id").alias("a"), F.col("n").alias("m"), F.col("root").alias("from"))
-    apart = left.join(placed, bucket).where("a < set_id and from != root and 5 * least(n, m) >= 4 * greatest(n, m)")
-    more = verified(docs, names, apart.select("a", F.col("set_id").alias("b")).distinct())
+    others = placed.select(*bucket, F.struct("set_id", "n", "shared", "root").alias("hub"))
+    apart = placed.join(others, bucket).where(f"set_id < hub.set_id and root != hub.root and {enough}")
+    more = verified(docs, names, apart.select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct())
     if not more.isEmpty():
         roots = components(links.union(more))
 
