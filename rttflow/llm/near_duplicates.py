@@ -136,9 +136,10 @@ def common_shingles(docs: DataFrame, bits: int) -> np.ndarray:
 
 
 def postings(docs: DataFrame, common: np.ndarray, bits: int) -> DataFrame:
-    """``token, set_id, n, shared, rare``: each set's prefix in the first order, with common shingles last.
+    """``token, set_id, n, shared, place``: each set's prefix in the first order, with common shingles last.
 
-    ``n`` counts the set's shingles, ``shared`` the common ones among them.
+    ``n`` counts the set's shingles, ``shared`` the common ones among them;
+    ``place`` is the token's place in the order of the set, from 0.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,19 +157,25 @@ def postings(docs: DataFrame, common: np.ndarray, bits: int) -> DataFrame:
             place = np.where(often, (n - shared)[doc] + common_rank, np.arange(len(doc)) - start[doc] - common_rank)
             at = np.flatnonzero(place < prefix_length(n)[doc])
             doc = doc[at]
-            columns = [sets.hashes[at].view(np.int64), set_names(sets)[doc], n[doc].astype(np.int32), shared[doc].astype(np.int32), ~often[at]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "set_id", "n", "shared", "rare"])
+            columns = [sets.hashes[at].view(np.int64), set_names(sets)[doc], n[doc].astype(np.int32), shared[doc].astype(np.int32), place[at].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "set_id", "n", "shared", "place"])
 
-    return docs.select("text").mapInArrow(prefixes, "token long, set_id long, n int, shared int, rare boolean")
+    return docs.select("text").mapInArrow(prefixes, "token long, set_id long, n int, shared int, place int")
 
 
 def rare_pairs(tokens: DataFrame) -> DataFrame:
-    """``a, b``: all pairs of sets with a rare prefix token in common. Few documents have such a token."""
+    """``a, b``: the pairs of sets that have enough rare prefix tokens in common to be similar.
+
+    Few documents have such a token, so all pairs of its sets are formed. What
+    two sets share lies in both prefixes, or behind the one that ends first.
+    The rest behind a prefix is too short for similar sets, so they must share
+    several tokens of their prefixes; the tokens of each pair are counted.
+    """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.empty((3, 0), np.int64)
+        rest = np.empty((4, 0), np.int64)
         for batch in batches:
-            rows = np.concatenate((rest, [batch.column(k).to_numpy().astype(np.int64) for k in range(3)]), axis=1)
+            rows = np.concatenate((rest, [batch.column(k).to_numpy().astype(np.int64) for k in range(4)]), axis=1)
             if rows.shape[1]:
                 cut = int(np.searchsorted(rows[0], rows[0, -1]))
                 yield pairs(rows[:, :cut])
@@ -176,18 +183,22 @@ def rare_pairs(tokens: DataFrame) -> DataFrame:
         yield pairs(rest)
 
     def pairs(rows: np.ndarray) -> pa.RecordBatch:
-        token, name, n = rows
-        found, k = [np.empty((2, 0), np.int64)], 1
-        while k < len(token) and len(at := np.flatnonzero(token[k:] == token[:-k])):
-            small, large = np.minimum(n[at], n[at + k]), np.maximum(n[at], n[at + k])
-            at = at[(name[at] != name[at + k]) & (5 * small >= 4 * large)]
-            found.append(np.stack((np.minimum(name[at], name[at + k]), np.maximum(name[at], name[at + k]))))
+        token, name, n, shared = rows[:, np.append(True, (np.diff(rows[:2], axis=1) != 0).any(axis=0))[: rows.shape[1]]]
+        prefix = prefix_length(n)
+        behind, common = n - prefix, np.maximum(prefix - (n - shared), 0)
+        found, k = [np.empty((3, 0), np.int64)], 1
+        while k < len(token) and len(x := np.flatnonzero(token[k:] == token[:-k])):
+            y = x + k
+            need = -(-4 * (n[x] + n[y]) // 9) - np.maximum(behind[x], behind[y]) - np.minimum(common[x], common[y])
+            fits = 5 * np.minimum(n[x], n[y]) >= 4 * np.maximum(n[x], n[y])
+            found.append(np.stack((name[x], name[y], need))[:, fits])
             k += 1
-        both = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
+        both, hits = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
+        return pa.RecordBatch.from_arrays([*map(pa.array, both), pa.array(hits)], ["a", "b", "need", "hits"])
 
-    ordered = tokens.repartition("token").sortWithinPartitions("token")
-    return ordered.mapInArrow(meet, "a long, b long").distinct()
+    ordered = tokens.repartition("token").sortWithinPartitions("token", "set_id")
+    met = ordered.mapInArrow(meet, "a long, b long, need long, hits long")
+    return met.groupBy("a", "b", "need").agg(F.sum("hits").alias("hits")).where("hits >= need").select("a", "b")
 
 
 def verified(docs: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -229,7 +240,7 @@ def large_groups(tokens: DataFrame) -> DataFrame:
     """
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.25)))
     bands = F.explode(F.array(band, band + 1)).alias("band")
-    return staged(tokens.select("token", "set_id", "n", "shared", bands).distinct(), "large-groups")
+    return staged(tokens.select("token", "set_id", "n", "shared", "place", bands).distinct(), "large-groups")
 
 
 def groups(docs: DataFrame) -> DataFrame:
@@ -246,28 +257,29 @@ def groups(docs: DataFrame) -> DataFrame:
     are first compared with one set only, the one with the fewest rare shingles.
     What that leaves apart is then compared pair by pair, so no link between two
     components is missed. Sets that meet in common tokens alone can agree in no
-    more shingles than each has common ones, which rules out most pairs.
+    more shingles than each has common ones, or has left from the first token
+    they share, which rules out most pairs.
     """
     names = staged(sets_of(docs), "set-names")
     bits = block_bits(names.agg(F.sum("n_shingles")).first()[0] or 0)
     tokens = staged(postings(docs, common_shingles(docs, bits), bits), "postings")
-    groups = large_groups(tokens.where("not rare"))
+    groups = large_groups(tokens.where("place >= n - shared"))
     bucket = ["token", "band"]
-    enough = "9 * least(shared, hub.shared) >= 4 * (n + hub.n)"
+    enough = "9 * least(shared, hub.shared, n - place, hub.n - hub.place) >= 4 * (n + hub.n)"
 
-    typical = F.min(F.struct(F.col("n") - F.col("shared"), "set_id", "n", "shared")).alias("hub")
+    typical = F.min(F.struct(F.col("n") - F.col("shared"), "set_id", "n", "shared", "place")).alias("hub")
     hubs = groups.groupBy(bucket).agg(typical, F.count("*").alias("sets")).where("sets > 1")
     stars = groups.join(hubs, bucket).where(f"set_id != hub.set_id and {enough}")
     stars = stars.select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"))
-    rare = rare_pairs(tokens.where("rare").select("token", "set_id", "n"))
+    rare = rare_pairs(tokens.where("place < n - shared").select("token", "set_id", "n", "shared"))
     links = verified(docs, names, rare.union(stars).distinct())
     roots = components(links)
 
     root = F.coalesce("root", "set_id").alias("root")
-    placed = groups.join(roots, F.col("set_id") == F.col("node"), "left").select(*bucket, "set_id", "n", "shared", root)
+    placed = groups.join(roots, F.col("set_id") == F.col("node"), "left").select(*bucket, "set_id", "n", "shared", "place", root)
     split = placed.groupBy(bucket).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     placed = staged(placed.join(split.select(bucket), bucket, "left_semi"), "apart")
-    others = placed.select(*bucket, F.struct("set_id", "n", "shared", "root").alias("hub"))
+    others = placed.select(*bucket, F.struct("set_id", "n", "shared", "place", "root").alias("hub"))
     apart = placed.join(others, bucket).where(f"set_id < hub.set_id and root != hub.root and {enough}")
     more = verified(docs, names, apart.select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct())
     if not more.isEmpty():
