@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rttflow.llm.tables import numbered, staged
 
 #: What marks turns, here and in other common templates, after its first character.
-CONTROL = r"(?=\||/?s>|/?INST\]|<?/?SYS>>)"
+CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
 ESCAPE = re.compile(rf"([<\[])(\\*){CONTROL}")
 UNESCAPE = re.compile(rf"([<\[])\\(\\*){CONTROL}")
 TURN = re.compile(r"<\|([^|]*)\|>\n(.*?)<\|end\|>\n", re.S)

@@ -113,7 +113,7 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             new = np.flatnonzero(np.append(True, (np.diff(doc) > 0) | (np.diff(at) > reach))) if len(hits) else hits
             found = [
                 (i, words.hashes[max(words.first[i], at[a] - reach) : min(words.first[i + 1], at[b - 1] + SEED + reach)], np.unique(grams[hits[a:b]]))
-                for i, a, b in zip(doc[new], new, np.append(new[1:], len(hits)), strict=True)
+                for i, a, b in zip(doc[new], new, np.append(new[1:], len(hits))[: len(new)], strict=True)
             ]
             ids = rows.column("doc_id").take(pa.array([i for i, _, _ in found], pa.int64()))
             lists = [pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in (1, 2)]

@@ -61,7 +61,7 @@ PATTERN_RULES = tuple(
         "cheap*pills", "online*pharmacy", "free-bets", "free*casino", "casino*bonus", "ads-track", "ad-server",
         "click*track", "spam-farm", "link-farm", "adult*video", "porn", "xxx", "payday*loan", "replica*watches",
     )
-)
+)
 
 
 def index(rules: list[SiteRule | PatternRule], counts: dict[str, int]) -> dict[str, list]:
