@@ -6,13 +6,14 @@ A run:
    writes the band table on the first run (later runs must match it);
 2. decides which files to take: the manifest rule (first file by name per
    delivery chunk and line-1 month) minus files whose chunk and month are
-   already published;
+   already published under the same or an earlier name, so that the order in
+   which files arrive does not matter;
 3. quarantines rejected lines of those files;
 4. appends dimension members not stored yet (first line wins, never updated);
 5. writes the files' facts with dynamic partition overwrite, partitioned by
    month and source file, so a rewrite replaces exactly that file's output;
-6. appends one publish marker per file, which is what makes it visible;
-7. appends audit rows.
+6. writes one audit row per file;
+7. appends one publish marker per file, which is what makes it visible.
 
 A run stopped after any write is repaired by running again: unpublished files
 are taken again and their partitions overwritten whole, dimensions skip members
@@ -61,26 +62,22 @@ def _ensure_bands(wh: Warehouse, extract: Extract, on_step: StepHook) -> None:
         raise ValueError("the extract's week bands differ from the stored band table")
 
 
-def files_to_load(wh: Warehouse, extract: Extract, publish_superseding: bool = False) -> DataFrame:
+def files_to_load(wh: Warehouse, extract: Extract, rebuild: bool = False) -> DataFrame:
     """``source_file, chunk, file_month`` of files this run takes.
 
-    Normally a chunk and month already published is skipped. With
-    ``publish_superseding`` (arrival-order ingestion) a file is still taken
-    when its name sorts before the published one, since readers keep the
-    first published file by name.
+    A chunk and month already published is skipped, unless the file's name
+    sorts before the published one: readers keep the first by name. With
+    ``rebuild`` the published file itself is taken again.
     """
     m = file_manifest(extract).where("loaded").select(
         F.col("file_name").alias("source_file"), "chunk", F.col("period_date").alias("file_month")
     )
     winners = wh.published_files()
-    if winners is not None:
-        done = winners.withColumnRenamed("source_file", "_published")
-        m = m.join(maybe_broadcast(done), ["chunk", "file_month"], "left")
-        keep = F.col("_published").isNull()
-        if publish_superseding:
-            keep = keep | (F.col("source_file") < F.col("_published"))
-        m = m.where(keep).drop("_published")
-    return m
+    if winners is None:
+        return m
+    done = winners.withColumnRenamed("source_file", "_published")
+    first = F.col("source_file") <= F.col("_published") if rebuild else F.col("source_file") < F.col("_published")
+    return m.join(done, ["chunk", "file_month"], "left").where(F.col("_published").isNull() | first).drop("_published")
 
 
 def _new_members(wh: Warehouse, table: str, key: str, candidates: DataFrame) -> DataFrame:
@@ -94,19 +91,26 @@ def _new_members(wh: Warehouse, table: str, key: str, candidates: DataFrame) ->
     return new.checkpoint(eager=True)
 
 
+def _brought_first(wh: Warehouse, table: str, name: str, todo: DataFrame) -> DataFrame:
+    """New members per file, from what is stored: the same after a restart."""
+    found = wh.members_by_file(table, name)
+    return todo.select("source_file", F.lit(0).cast("long").alias(name)) if found is None else found
+
+
 def load(
     spark: SparkSession,
     extract: Extract,
     root: str,
     received_by=None,
     on_step: StepHook = _noop,
-    publish_superseding: bool = False,
+    rebuild: bool = False,
 ) -> dict:
     """Load every unloaded month of ``extract`` into the warehouse at ``root``.
 
     ``received_by`` (a timestamp) limits the run to files that had arrived by
     then, as a scheduled run would see them. ``on_step`` is called with a step
     name after every write (a hook for monitoring and for stop/restart tests).
+    ``rebuild`` replaces the stored facts of files that are already published.
     Returns counts of what the run wrote.
     """
     wh = Warehouse(spark, root)
@@ -119,7 +123,7 @@ def load(
         return {"files": 0}
     _ensure_bands(wh, extract, on_step)
 
-    todo = files_to_load(wh, extract, publish_superseding).cache()
+    todo = files_to_load(wh, extract, rebuild).cache()
     n_files = todo.count()
     if n_files == 0:
         todo.unpersist()
@@ -141,26 +145,23 @@ def load(
 
     dim_lines = dims.dimension_lines(batch)
     counts = {}
-    per_file = {}
-    for table, key, candidates, tag in (
-        ("dim_providers", "provider_code", dims.provider_dimension(batch, dim_lines, with_first_file=True), "_new_p"),
-        ("dim_commissioners", "commissioner_code", dims.commissioner_dimension(batch, dim_lines, with_first_file=True), "_new_c"),
-        ("dim_treatment_functions", "treatment_function_code", dims.treatment_function_dimension(batch), None),
+    for table, key, candidates in (
+        ("dim_providers", "provider_code", dims.provider_dimension(batch, dim_lines, with_first_file=True)),
+        ("dim_commissioners", "commissioner_code", dims.commissioner_dimension(batch, dim_lines, with_first_file=True)),
+        ("dim_treatment_functions", "treatment_function_code", dims.treatment_function_dimension(batch)),
     ):
         new = _new_members(wh, table, key, candidates)
         counts[table] = new.count()
         if counts[table]:
-            new.drop(dims.FIRST_FILE).write.mode("append").parquet(wh.path(table))
-        if tag:
-            per_file[tag] = new.groupBy(F.col(dims.FIRST_FILE).alias("source_file")).agg(
-                F.count(F.lit(1)).cast("long").alias(tag)
-            )
+            new.write.mode("append").parquet(wh.path(table))
         on_step(table)
 
     fact_lines = fact_lines_of(distinct)
     facts = explode_facts(fact_lines).withColumn("created_at", F.current_timestamp())
     (
         facts.select(*FACT_COLUMNS, "created_at", "source_file")
+        # Gathers small pieces of a partition and splits large ones, so files follow the data and not the tasks.
+        .hint("rebalance", "period_date", "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -169,18 +170,20 @@ def load(
     )
     on_step("facts")
 
-    todo.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(wh.path("published"))
-    on_step("published")
-
     audit = loading.audit_rows(
         todo.select("source_file", F.lit(True).alias("loaded")),
         loading.lines_read(batch),
         loading.facts_per_file(fact_lines, batch.bands),
-        per_file["_new_p"],
-        per_file["_new_c"],
+        _brought_first(wh, "dim_providers", "_new_p", todo),
+        _brought_first(wh, "dim_commissioners", "_new_c", todo),
     ).withColumn("loaded_at", F.current_timestamp())
-    audit.write.mode("append").parquet(wh.path("load_audit"))
+    audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
+        wh.path("load_audit")
+    )
     on_step("audit")
+
+    todo.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(wh.path("published"))
+    on_step("published")
     todo.unpersist()
     counts["files"] = n_files
     return counts

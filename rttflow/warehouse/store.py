@@ -27,6 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rttflow.operators.dimensions import FIRST_FILE
 from rttflow.operators.joins import maybe_broadcast
 from rttflow.operators.measures import FactSet
 
@@ -80,14 +81,21 @@ class Warehouse:
         jvm = self.spark._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path(table))
         fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS")) or (
-            fs.exists(p) and len(fs.listStatus(p)) > 0
-        )
+        # Names with a leading underscore or dot are markers or leftovers of a stopped write.
+        return fs.exists(p) and any(f.getPath().getName()[0] not in "_." for f in fs.listStatus(p))
 
     def read(self, table: str) -> DataFrame | None:
+        """A stored table, or None before its first complete write."""
+        if not self.exists(table):
+            return None
+        return self.spark.read.parquet(self.path(table)).drop(FIRST_FILE)
+
+    def members_by_file(self, table: str, name: str) -> DataFrame | None:
+        """``source_file`` and, as ``name``, how many members of a dimension it brought first."""
         if not self.exists(table):
             return None
-        return self.spark.read.parquet(self.path(table))
+        members = self.spark.read.parquet(self.path(table))
+        return members.groupBy(F.col(FIRST_FILE).alias("source_file")).agg(F.count("*").alias(name))
 
     def published_files(self) -> DataFrame | None:
         """Winning published file per chunk and month: ``source_file, chunk, file_month``."""

@@ -105,6 +105,72 @@ def test_streaming_arrival_equals_batch(spark, extract):
     assert rates[3] == 35.0 and rates[4] == 52.27
 
 
+def land(rows, folder, name):
+    rows.coalesce(1).write.parquet(os.path.join(folder, f"waitlist_rows-{name}.parquet"))
+
+
+def test_stream_joins_files_split_over_batches_and_waits_for_the_manifest(spark, extract):
+    from rttflow.streaming.ingest import monthly_breach_rate, start_ingest
+
+    landing, root = tempfile.mkdtemp(prefix="landing-"), fresh_root()
+    known = [APRIL]
+
+    def run():
+        def files():
+            return extract.files.where(extract.files.file_name.isin(known))
+
+        start_ingest(spark, landing, files, root, os.path.join(root, "_checkpoint")).awaitTermination()
+
+    # April's first line comes last, together with March, which the manifest does not name yet.
+    land(extract.rows.where((extract.rows.source_file == APRIL) & (extract.rows.line_no > 1)), landing, "a")
+    run()
+    land(extract.rows.where(((extract.rows.source_file == APRIL) & (extract.rows.line_no == 1)) | (extract.rows.source_file == MARCH)), landing, "b")
+    run()
+    assert {r.period_date.month for r in monthly_breach_rate(spark, root).collect()} == {4}
+    known.append(MARCH)
+    known.append("2026-02-s00-full-extract.csv")
+    land(extract.rows.where(extract.rows.source_file == known[-1]), landing, "c")
+    run()
+    assert as_bag(Warehouse(spark, root).facts().collect()) == expected(extract)
+
+
+def test_an_earlier_named_file_that_arrives_late_replaces_the_later_one(spark, extract):
+    from pyspark.sql import functions as F
+
+    from rttflow.sources.extract import Extract
+
+    newer = APRIL.replace("-full", "-v2-full")
+    renamed = extract.rows.where((F.col("source_file") == APRIL) & (F.col("line_no") <= 2)).withColumn("source_file", F.lit(newer))
+    copy = extract.files.where(F.col("file_name") == APRIL).withColumn("file_name", F.lit(newer))
+    both = Extract(extract.rows.union(renamed), extract.files.union(copy))
+    first = Extract(renamed, copy)
+    two_runs, one_run = fresh_root(), fresh_root()
+    load(spark, first, two_runs)
+    load(spark, both, two_runs)
+    load(spark, both, one_run)
+    assert as_bag(Warehouse(spark, two_runs).facts().collect()) == as_bag(Warehouse(spark, one_run).facts().collect())
+
+
+@pytest.mark.parametrize("step", ["dim_commissioners", "audit", "published"])
+def test_audit_is_the_same_after_a_stop(spark, extract, step):
+    def hook(s):
+        if s == step:
+            raise Stop(s)
+
+    def audit(root):
+        return as_bag(Warehouse(spark, root).read("load_audit").drop("loaded_at").collect())
+
+    stopped, whole = fresh_root(), fresh_root()
+    # A stopped writer leaves a folder of this name and no data.
+    for table in ("dim_providers", "facts", "published", "load_audit"):
+        os.makedirs(os.path.join(stopped, table, "_temporary", "0"))
+    with pytest.raises(Stop):
+        load(spark, extract, stopped, on_step=hook)
+    load(spark, extract, stopped)
+    load(spark, extract, whole)
+    assert audit(stopped) == audit(whole)
+
+
 def test_warehouse_reports_equal_extract_reports(spark, data_root):
     from rttflow.operators.measures import FactSet
     from rttflow.plans import quality, reports
