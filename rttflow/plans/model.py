@@ -4,7 +4,7 @@ A panel of provider-months (providers with at least 100 patients that month
 and a region) gets three features per row: the provider's previous panel rate,
 the mean of all its earlier panel rates and the log of this month's size. The
 label is 1 when the rate is strictly above that month's mean panel rate. The
-last month is held out; earlier months train an L2-penalized logistic
+last month, or a chosen one, is held out; earlier months train an L2-penalized logistic
 regression with intercept on standardized features (population deviations,
 region indicators included), fitted with MLlib.
 
@@ -16,13 +16,13 @@ driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rttflow.functions.rates import pct, safe_ratio
-from rttflow.operators.joins import maybe_broadcast
 from rttflow.operators.measures import FactSet, summarize
 from rttflow.sources.geography import icb_regions
 
@@ -35,7 +35,7 @@ KEY = ["provider_code", "period_date"]
 def provider_month_panel(fs: FactSet, min_patients: int = MIN_PATIENTS) -> DataFrame:
     """``provider_code, period_date, provider_name, region_name, total_patients, breach_rate_pct``."""
     pm = summarize(fs.measures, ["provider_code", "period_date"]).where(F.col("total_patients") >= min_patients)
-    regions = maybe_broadcast(icb_regions(fs.geo))
+    regions = icb_regions(fs.geo)
     prov = fs.providers.select("provider_code", "provider_name", "provider_parent_code")
     prov = prov.join(regions, prov.provider_parent_code == regions.icb_code, "inner").select(
         "provider_code", "provider_name", "region_name"
@@ -71,9 +71,9 @@ def model_dataset(panel: DataFrame) -> DataFrame:
     return f.select(*KEY, "region_name", *BASE_FEATURES, "is_high_risk")
 
 
-def split(rows: DataFrame) -> DataFrame:
-    """Tag rows ``train`` (before the last month) or ``test`` (the last month)."""
-    holdout = rows.agg(F.max("period_date")).scalar()
+def split(rows: DataFrame, holdout: dt.date | None = None) -> DataFrame:
+    """Tag rows ``test`` (the ``holdout`` month, by default the last) or ``train`` (earlier months); later rows go."""
+    holdout = rows.agg(F.max("period_date")).scalar() if holdout is None else F.lit(holdout)
     return rows.select(
         *rows.columns,
         F.when(F.col("period_date") == holdout, F.lit("test"))
@@ -82,9 +82,9 @@ def split(rows: DataFrame) -> DataFrame:
     ).where(F.col("split").isNotNull())
 
 
-def temporal_split(rows: DataFrame) -> DataFrame:
+def temporal_split(rows: DataFrame, holdout: dt.date | None = None) -> DataFrame:
     """Rows, providers and month range of the train and test parts."""
-    s = split(rows)
+    s = split(rows, holdout)
     agg = s.groupBy("split").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_distinct("provider_code").cast("long").alias("providers"),
@@ -103,62 +103,72 @@ def temporal_split(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class Encoded:
-    """Wide feature table of train and test rows, and the feature names in order."""
+    """Train and test rows with one column per feature, ``f0``, ``f1`` and so on in the order of ``features``.
+
+    Feature names hold region names, which may have dots or other marks that
+    column names don't take well.
+    """
 
     rows: DataFrame
     features: list[str]
-    regions: list[str]
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"f{i}" for i in range(len(self.features))]
+
+    def long(self, *keys: str, start: int = 0) -> DataFrame:
+        """``keys, feature, value``: a row per row and feature, from the feature at ``start`` on."""
+        pairs = [
+            F.struct(F.lit(name).alias("feature"), F.col(c).alias("value"))
+            for name, c in list(zip(self.features, self.columns, strict=True))[start:]
+        ]
+        none = F.array().cast("array<struct<feature: string, value: double>>")
+        return self.rows.select(*keys, F.inline(F.array(*pairs) if pairs else none))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Model rows, one per provider and month, as a checkpoint: the steps after it read them, not the extract lines."""
+    from rttflow.warehouse.store import work_root
+
+    work_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
 
 
-def encode(rows: DataFrame) -> Encoded:
-    """Add one 0/1 column per training region (unseen test regions are all zeros)."""
-    s = split(rows)
+def encode(rows: DataFrame, holdout: dt.date | None = None) -> Encoded:
+    """The base features and one 0/1 feature per training region (unseen test regions are all zeros)."""
+    s = split(rows, holdout)
     # Regions come from the fixed-size lookup, so this list is small.
     regions = [r[0] for r in s.where("split = 'train'").select("region_name").distinct().orderBy("region_name").collect()]
-    cols = [
-        F.when(F.col("region_name") == F.lit(r), 1.0).otherwise(0.0).alias(REGION_PREFIX + r) for r in regions
-    ]
-    wide = s.select(*s.columns, *cols)
-    return Encoded(wide, BASE_FEATURES + [REGION_PREFIX + r for r in regions], regions)
+    values = [F.col(c).cast("double") for c in BASE_FEATURES]
+    values += [F.when(F.col("region_name") == F.lit(r), 1.0).otherwise(0.0) for r in regions]
+    wide = s.select(*KEY, "split", "is_high_risk", *[v.alias(f"f{i}") for i, v in enumerate(values)])
+    return Encoded(wide, BASE_FEATURES + [REGION_PREFIX + r for r in regions])
 
 
-def region_one_hot(rows: DataFrame) -> DataFrame:
+def region_one_hot(rows: DataFrame, holdout: dt.date | None = None) -> DataFrame:
     """Long form of the region indicators: ``provider_code, period_date, feature, value``."""
-    enc = encode(rows)
-    names = [REGION_PREFIX + r for r in enc.regions]
-    if not names:
-        return rows.sparkSession.createDataFrame([], "provider_code string, period_date date, feature string, value double")
-    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"`{n}`").alias("value")) for n in names])
-    return enc.rows.select(*KEY, F.inline(pairs))
+    return encode(stored(rows), holdout).long(*KEY, start=len(BASE_FEATURES))
 
 
-def standardize(enc: Encoded) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
+def standardize(enc: Encoded) -> Encoded:
     """Z-score every feature with training means and population deviations.
 
-    A feature with zero training deviation scales to 0. Returns the wide
-    standardized rows and the statistics (one aggregate over the train rows).
+    A feature with zero training deviation scales to 0. The statistics are one
+    aggregate over the train rows.
     """
-    train = enc.rows.where("split = 'train'")
-    aggs = []
-    for f in enc.features:
-        aggs += [F.avg(F.col(f"`{f}`")).alias(f"m::{f}"), F.stddev_pop(F.col(f"`{f}`")).alias(f"s::{f}")]
-    stats_row = train.agg(*aggs).first()
-    stats = {f: (stats_row[f"m::{f}"], stats_row[f"s::{f}"]) for f in enc.features}
-    out = []
-    for f in enc.features:
-        mean, sd = stats[f]
-        z = (F.col(f"`{f}`") - F.lit(mean)) / F.lit(sd) if sd not in (None, 0.0) and mean is not None else F.lit(0.0)
-        out.append(z.cast("double").alias(f))
-    wide = enc.rows.select(*KEY, "split", "is_high_risk", *out)
-    return wide, stats
-
-
-def standardize_features(rows: DataFrame) -> DataFrame:
+    stats = [f(c).alias(f"{name}_{c}") for c in enc.columns for name, f in (("mean", F.avg), ("sd", F.stddev_pop))]
+    known = enc.rows.where("split = 'train'").agg(*stats).first()
+
+    def scaled(c: str) -> F.Column:
+        mean, sd = known[f"mean_{c}"], known[f"sd_{c}"]
+        return ((F.col(c) - F.lit(mean)) / F.lit(sd) if sd else F.lit(0.0)).cast("double").alias(c)
+
+    return Encoded(enc.rows.select(*KEY, "split", "is_high_risk", *map(scaled, enc.columns)), enc.features)
+
+
+def standardize_features(rows: DataFrame, holdout: dt.date | None = None) -> DataFrame:
     """Long form: ``provider_code, period_date, split, feature, value``."""
-    wide, _ = standardize(encode(rows))
-    names = [c for c in wide.columns if c not in (*KEY, "split", "is_high_risk")]
-    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"`{n}`").alias("value")) for n in names])
-    return wide.select(*KEY, "split", F.inline(pairs))
+    return standardize(encode(stored(rows), holdout)).long(*KEY, "split")
 
 
 @dataclass
@@ -171,7 +181,7 @@ class FittedModel:
     test_rows: int
 
 
-def fit(rows: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> FittedModel:
+def fit(rows: DataFrame, max_iter: int = 1000, tol: float = 1e-10, holdout: dt.date | None = None) -> FittedModel:
     """Fit the L2 logistic regression (C = 1, intercept unpenalized) on train rows.
 
     The objective ``0.5 |w|^2 + sum log(1 + exp(-y (w.x + b)))`` is MLlib's
@@ -181,17 +191,8 @@ def fit(rows: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> FittedMode
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    from rttflow.warehouse.store import work_root
-
-    # The fit makes many passes; cut the lineage back to the extract lines with a
-    # reliable checkpoint of the (provider-month sized) model rows.
-    work_root(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    wide, _ = standardize(encode(rows))
-    features = [c for c in wide.columns if c not in (*KEY, "split", "is_high_risk")]
-    assembled = VectorAssembler(inputCols=[f"{c}" for c in features], outputCol="features").transform(
-        wide.select(*KEY, "split", "is_high_risk", *[F.col(f"`{c}`").alias(c) for c in features])
-    )
+    scaled = standardize(encode(stored(rows), holdout))
+    assembled = VectorAssembler(inputCols=scaled.columns, outputCol="features").transform(scaled.rows)
     train = assembled.where("split = 'train'").withColumn("label", F.col("is_high_risk").cast("double"))
     counts = train.groupBy("label").count().collect()
     n_train = sum(r["count"] for r in counts)
@@ -215,10 +216,10 @@ def fit(rows: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> FittedMode
     b = float(model.intercept)
     test = assembled.where("split = 'test'")
     margin = F.lit(b)
-    for c, w in zip(features, coefs):
+    for c, w in zip(scaled.columns, coefs, strict=True):
         margin = margin + F.col(c) * F.lit(w)
     test = test.select(*KEY, "is_high_risk", margin.alias("margin")).checkpoint(eager=True)
-    return FittedModel(features, coefs, b, test, n_train, test.count())
+    return FittedModel(scaled.features, coefs, b, test, n_train, test.count())
 
 
 def risk_model_fit(m: FittedModel, spark) -> DataFrame:

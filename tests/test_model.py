@@ -78,9 +78,10 @@ def test_fit_matches_newton_solver(spark):
     p = panel(spark)
     rows = model.model_dataset(p)
     fitted = model.fit(rows)
-    wide, _ = model.standardize(model.encode(rows))
-    train = wide.where("split = 'train'").orderBy("provider_code", "period_date").collect()
-    x = np.array([[r[f] for f in fitted.features] for r in train], dtype=float)
+    scaled = model.standardize(model.encode(rows))
+    assert scaled.features == fitted.features
+    train = scaled.rows.where("split = 'train'").orderBy("provider_code", "period_date").collect()
+    x = np.array([[r[c] for c in scaled.columns] for r in train], dtype=float)
     y = np.array([r.is_high_risk for r in train])
     theta = newton_solution(x, y)
     got = np.array(fitted.coefficients + [fitted.intercept])
@@ -109,3 +110,47 @@ def test_one_class_training_fails_clearly(spark):
     df = spark.createDataFrame(rows, "provider_code string, period_date date, region_name string, prior_month_breach_rate_pct double, avg_breach_rate_to_date double, log_total_patients double, is_high_risk int")
     with pytest.raises(ValueError, match="single class"):
         model.fit(df)
+
+
+MODEL_ROWS = "provider_code string, period_date date, region_name string, prior_month_breach_rate_pct double, avg_breach_rate_to_date double, log_total_patients double, is_high_risk int"
+
+
+def test_region_with_a_dot_and_a_chosen_holdout_month(spark):
+    """Made-up rows: February is held out, so March is left out and trains nothing."""
+    rows = [
+        ("A", dt.date(2026, 1, 1), "St. North", 10.0, 10.0, 5.0, 0),
+        ("B", dt.date(2026, 1, 1), "South", 20.0, 20.0, 6.0, 1),
+        ("C", dt.date(2026, 2, 1), "St. North", 30.0, 30.0, 5.0, 1),
+        ("D", dt.date(2026, 3, 1), "East", 30.0, 30.0, 5.0, 1),
+    ]
+    df = spark.createDataFrame(rows, MODEL_ROWS)
+    fitted = model.fit(df, holdout=dt.date(2026, 2, 1))
+    assert fitted.features[3:] == ["region_South", "region_St. North"]
+    assert (fitted.train_rows, fitted.test_rows) == (2, 1)
+    hot = {(r.provider_code, r.feature): r.value for r in model.region_one_hot(df, dt.date(2026, 2, 1)).collect()}
+    assert hot == {
+        ("A", "region_South"): 0.0, ("A", "region_St. North"): 1.0,
+        ("B", "region_South"): 1.0, ("B", "region_St. North"): 0.0,
+        ("C", "region_South"): 0.0, ("C", "region_St. North"): 1.0,
+    }
+    parts = {r.split: (r.rows, r.latest_month) for r in model.temporal_split(df, dt.date(2026, 2, 1)).collect()}
+    assert parts == {"train": (2, dt.date(2026, 1, 1)), "test": (1, dt.date(2026, 2, 1))}
+
+
+def test_scores_of_predictions_worked_out_by_hand(spark):
+    """Four made-up test rows: margins 2, -1, 1 and -3 for labels 1, 1, 0 and 0."""
+    day = dt.date(2026, 2, 1)
+    test = spark.createDataFrame(
+        [("A", day, 1, 2.0), ("B", day, 1, -1.0), ("C", day, 0, 1.0), ("D", day, 0, -3.0), ("E", day, 0, 0.0)],
+        "provider_code string, period_date date, is_high_risk int, margin double",
+    )
+    fitted = model.FittedModel(["a", "b", "c"], [0.5, -2.0, 0.5], 0.1, test, 9, 5)
+    pred = model.risk_model_predict(fitted)
+    found = {r.provider_code: (round(r.probability, 4), r.prediction) for r in pred.collect()}
+    assert found == {"A": (0.8808, 1), "B": (0.2689, 0), "C": (0.7311, 1), "D": (0.0474, 0), "E": (0.5, 0)}
+    assert [tuple(r) for r in model.risk_model_confusion(pred).collect()] == [(0, 0, 2), (0, 1, 1), (1, 0, 1), (1, 1, 1)]
+    assert tuple(model.risk_model_metrics(pred).first()) == pytest.approx((0.6, 0.5, 0.5))
+    report = {r.label: (r.precision, r.recall, r.support) for r in model.risk_model_class_report(pred).collect()}
+    assert report["0"] == pytest.approx((2 / 3, 2 / 3, 3)) and report["1"] == pytest.approx((0.5, 0.5, 2))
+    assert report["weighted avg"] == pytest.approx((0.6, 0.6, 5))
+    assert [r.feature for r in model.risk_model_coefficients(fitted, spark).collect()] == ["b", "a", "c"]
