@@ -1,11 +1,13 @@
 """Command line: run the load, a region refresh or any job.
 
-    python -m rttflow load --input DIR --warehouse DIR
+    python -m rttflow load --input DIR --warehouse DIR [--csv] [--allow-violations]
     python -m rttflow refresh-regions --input DIR --warehouse DIR
     python -m rttflow run JOB --input DIR [--output DIR] [--show N]
     python -m rttflow list
 
-``run`` writes the job's result as Parquet to ``--output`` when given, else
+``load`` reads the extract tables in ``--input``, or with ``--csv`` the raw
+``*.csv`` files there. It stops before publishing if rows break a constraint,
+unless ``--allow-violations`` is given. ``run`` writes the job's result as Parquet to ``--output`` when given, else
 prints the first ``--show`` rows. The Spark session comes from the usual
 ``spark-submit`` settings; set ``spark.checkpoint.dir`` to shared storage.
 """
@@ -39,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     p_load = sub.add_parser("load", help="load unloaded months into the warehouse")
     p_load.add_argument("--input", required=True)
     p_load.add_argument("--warehouse", required=True)
+    p_load.add_argument("--csv", action="store_true", help="the input folder holds raw CSV files")
+    p_load.add_argument("--allow-violations", action="store_true", help="publish rows that break a constraint")
     p_geo = sub.add_parser("refresh-regions", help="replace the region tables from the lookup")
     p_geo.add_argument("--input", required=True)
     p_geo.add_argument("--warehouse", required=True)
@@ -56,10 +60,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"rttflow-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "load":
-        from rttflow.sources.extract import read_extract
+        from rttflow.sources.extract import read_extract, store_csv
         from rttflow.warehouse.load import load
+        from rttflow.warehouse.store import new_work_folder
 
-        print(json.dumps(load(spark, read_extract(spark, args.input), args.warehouse)))
+        if args.csv:
+            extract = store_csv(spark, [f"{args.input}/*.csv"], new_work_folder(spark, "csv"))
+        else:
+            extract = read_extract(spark, args.input)
+        print(json.dumps(load(spark, extract, args.warehouse, allow_violations=args.allow_violations)))
     elif args.command == "refresh-regions":
         from rttflow.sources.extract import read_geo_lookup
         from rttflow.warehouse.load import refresh_regions

@@ -9,10 +9,13 @@ be turned into the same shape with :func:`read_extract_csv`.
 
 from __future__ import annotations
 
-from functools import cached_property
+import csv
+from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rttflow.functions.bands import Band, bands_of
 
@@ -36,9 +39,6 @@ PART_TYPE = "rtt_part_type"
 
 SUBTOTAL_CODE = "C_999"
 
-# Largest loaded-file list applied as a scan filter rather than a join.
-MAX_FILTER_FILES = 10_000
-
 
 class Extract:
     """The delivered extract lines and the delivery manifest."""
@@ -59,21 +59,13 @@ class Extract:
         return [c for c in self.rows.columns if c != "line_no" and c not in band_cols]
 
     @cached_property
-    def file_count(self) -> int:
-        """Number of delivered files; bounds every per-file table (a metadata count)."""
-        return self.files.count()
-
-    @cached_property
-    def loaded_file_names(self) -> list[str] | None:
-        """Names of the files the load takes, resolved once, or None for a huge manifest.
+    def loaded_file_names(self) -> list[str]:
+        """Names of the files the load takes, resolved once.
 
-        The list is delivery metadata (at most one entry per delivered file).
-        Up to ``MAX_FILTER_FILES`` files it becomes an ``IN`` filter pushed into
-        the line-table scan, which lets Parquet skip row groups of other files;
-        beyond that the caller joins against the manifest instead.
+        The list is delivery metadata, one name per file of many lines. It
+        becomes a filter in the scan of the line table, so that Parquet can skip
+        row groups of other files.
         """
-        if self.file_count > MAX_FILTER_FILES:
-            return None
         from rttflow.sources.manifest import loaded_files
 
         return sorted(r[0] for r in loaded_files(self).select("source_file").collect())
@@ -91,54 +83,52 @@ def read_geo_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{GEO_TABLE}.parquet")
 
 
+def csv_headers(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], list[str]]]:
+    """Each header among the files and the paths that have it, from one job over the files' first blocks."""
+    text = spark.read.text(paths).where("_metadata.file_block_start = 0")
+    placed = text.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    found = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
+    return [(next(csv.reader([r["header"].lstrip("\ufeff")])), [unquote(f) for f in r["files"]]) for r in found]
+
+
 def read_extract_csv(spark: SparkSession, paths: list[str]) -> Extract:
     """Build an :class:`Extract` from raw monthly CSV files.
 
-    Each file is read with its own header (files may order or add columns
-    differently), all values as text, and columns are matched by name. Counts
+    Files may order or add columns differently. Those with the same header are
+    read together, all values as text, and columns are matched by name. Counts
     are cast through decimal so that ``5.0`` reads as 5, and ``NA`` or empty
-    cells become null. Lines are numbered in file order.
+    cells become null.
+
+    ``line_no`` is 1 for a file's first data line and increases down the file,
+    not always by 1: a line's number is the offset of its input split plus its
+    place in it. A split has fewer lines than bytes, so no number occurs twice.
     """
-    frames = []
-    headers = []
-    for path in paths:
-        df = (
-            spark.read.option("header", True)
-            .option("encoding", "UTF-8")
-            .option("escape", '"')
-            .option("enforceSchema", False)
-            .option("nullValue", "")
-            .csv(path)
-        )
-        header = list(df.columns)
-        renamed = df.toDF(*[h.strip().lower().replace(" ", "_") for h in header])
-        name = path.rstrip("/").rsplit("/", 1)[-1]
-        cols = []
-        for c in renamed.columns:
-            if c.startswith("gt_"):
-                cols.append(
-                    F.when(F.upper(F.col(c)).isin("NA", "N/A", ""), None)
-                    .otherwise(F.col(c).try_cast("decimal(20,4)").cast("int"))
-                    .alias(c)
-                )
-            else:
-                cols.append(F.when(F.col(c).isin("NA", ""), None).otherwise(F.col(c)).alias(c))
-        # One file per read: Spark splits it by byte offset and numbers partitions in
-        # offset order, so the monotonically increasing id follows file order and is 0
-        # for the first data line. line_no is therefore 1 for line 1 and increases down
-        # the file (not necessarily by 1 across splits), which is all that first-line
-        # rules need.
-        numbered = renamed.select(
-            F.lit(name).alias("source_file"),
-            (F.monotonically_increasing_id() + 1).alias("line_no"),
-            *cols,
-        )
-        frames.append(numbered)
-        headers.append((name, header))
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f, allowMissingColumns=True)
-    files = spark.createDataFrame(
-        [(n, h) for n, h in headers], "file_name string, header array<string>"
-    ).withColumn("received_at", F.current_timestamp())
-    return Extract(rows, files)
+    headers = csv_headers(spark, paths)
+    parts = []
+    for header, files in headers:
+        names = [h.strip().lower().replace(" ", "_") for h in header]
+        schema = StructType([StructField(n, StringType()) for n in names])
+        reader = spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").option("escape", '"')
+        lines = reader.option("nullValue", "").csv(files)
+        cells = []
+        for name in names:
+            text = F.when(~F.upper(name).isin("NA", "N/A", ""), F.col(name))
+            cells.append((text.try_cast("decimal(20,4)").cast("int") if name.startswith("gt_") else text).alias(name))
+        source, split = F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_block_start").alias("split")
+        placed = lines.select(source, split, F.monotonically_increasing_id().alias("place"), *cells)
+        starts = placed.groupBy("source_file", "split").agg(F.min("place").alias("start"))
+        number = (F.col("split") + F.col("place") - F.col("start") + 1).alias("line_no")
+        parts.append(placed.join(starts, ["source_file", "split"]).select("source_file", number, *names))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    named = [(header, [f.rsplit("/", 1)[-1] for f in files]) for header, files in headers]
+    manifest = spark.createDataFrame(named, "header array<string>, files array<string>")
+    return Extract(rows, manifest.select(F.explode("files").alias("file_name"), "header", F.current_timestamp().alias("received_at")))
+
+
+def store_csv(spark: SparkSession, paths: list[str], folder: str) -> Extract:
+    """Raw CSV files as the two extract tables, written to ``folder`` and read from there."""
+    extract = read_extract_csv(spark, paths)
+    extract.rows.write.parquet(f"{folder}/{ROWS_TABLE}.parquet")
+    extract.files.write.parquet(f"{folder}/{FILES_TABLE}.parquet")
+    return read_extract(spark, folder)

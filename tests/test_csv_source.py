@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from rttflow.__main__ import main
 from rttflow.sources.extract import read_extract_csv
+from rttflow.warehouse.store import Warehouse
 
 HEADER = ("Period,Provider Org Code,Provider Org Name,Provider Parent Org Code,Provider Parent Name,"
           "Commissioner Org Code,Commissioner Org Name,Commissioner Parent Org Code,Commissioner Parent Name,"
@@ -71,3 +73,20 @@ def test_line_numbers_follow_file_order_across_splits(spark):
     ordered = [r.provider_org_code for r in sorted(rows, key=lambda r: r.line_no)]
     assert ordered == [f"P{i:05d}" for i in range(3000)]
     assert min(r.line_no for r in rows) == 1
+
+
+def test_csv_months_load_from_the_command_line(spark):
+    """Two made-up months whose files order their columns differently."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    cols = HEADER.split(",")
+    months = {"03": ("March", cols, "5,NA,"), "04": ("April", [*cols[:10], cols[11], cols[10], *cols[12:]], "7,2,1")}
+    for number, (month, header, counts) in months.items():
+        with open(os.path.join(folder, f"2026-{number}-s00-full-extract.csv"), "w", encoding="utf-8") as f:
+            last = "Surgery,A" if header == cols else "A,Surgery"
+            f.write(",".join(header) + f"\nRTT-{month}-2026,P1,Provider,I1,Board,C1,Comm,,,C_100,{last},{counts}\n")
+    root = os.path.join(tempfile.mkdtemp(prefix="wh-"), "warehouse")
+    assert main(["load", "--csv", "--input", folder, "--warehouse", root]) == 0
+    facts = Warehouse(spark, root).facts().collect()
+    assert sorted((r.period_date.month, r.rtt_part_type, r.band_id, r.patient_count) for r in facts) == [
+        (3, "A", 1, 5), (4, "A", 1, 7), (4, "A", 2, 2), (4, "A", 3, 1),
+    ]
