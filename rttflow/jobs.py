@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rttflow.operators import dimensions as dims
-from rttflow.operators.lines import distinct_fact_lines, explode_facts
+from rttflow.operators.lines import distinct_fact_lines, explode_facts, latest_lines
 from rttflow.operators.measures import FactSet, latest
 from rttflow.plans import loading, quality, reports
 from rttflow.sources import geography
 from rttflow.sources.extract import Extract, read_extract, read_geo_lookup
+from rttflow.warehouse.store import FACT_COLUMNS
 
 
 def _extract(spark: SparkSession, folder: str) -> Extract:
@@ -28,30 +29,13 @@ def _facts(spark: SparkSession, folder: str, with_geo: bool = False) -> FactSet:
     return FactSet.from_extract(_extract(spark, folder), geo=geo)
 
 
-FACT_COLUMNS = [
-    "period_date",
-    "provider_code",
-    "commissioner_code",
-    "treatment_function_code",
-    "rtt_part_type",
-    "band_id",
-    "patient_count",
-]
-
-
 # Facts and reports.
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Facts of the latest month across all providers."""
-    from pyspark.sql import functions as F
-
-    from rttflow.operators.measures import fact_line_periods
-
     extract = _extract(spark, folder)
-    last = fact_line_periods(extract).agg(F.max("period_date")).scalar()
-    lines = distinct_fact_lines(extract).where(F.col("period_date") == last)
-    return explode_facts(lines).select(*FACT_COLUMNS)
+    return explode_facts(distinct_fact_lines(extract, latest_lines(extract))).select(*FACT_COLUMNS)
 
 
 def national_breach_rate(spark, folder):
@@ -262,7 +246,7 @@ def _median_arrival(files: DataFrame):
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load in two scheduled runs (files received by mid-way, then the rest) and
-    rerun once; return the stored facts."""
+    rerun once; return the stored facts, those that break a constraint included."""
     from pyspark.sql import functions as F
 
     from rttflow.warehouse.load import load
@@ -274,9 +258,9 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     if cutoff is not None:
         import datetime as dt
 
-        load(spark, extract, root, received_by=dt.datetime.fromtimestamp(cutoff, dt.timezone.utc))
-    load(spark, extract, root)
-    load(spark, extract, root)
+        load(spark, extract, root, received_by=dt.datetime.fromtimestamp(cutoff, dt.timezone.utc), allow_violations=True)
+    load(spark, extract, root, allow_violations=True)
+    load(spark, extract, root, allow_violations=True)
     return Warehouse(spark, root).facts()
 
 
@@ -298,23 +282,26 @@ def load_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
             raise _Stop(step)
 
     try:
-        load(spark, extract, root, on_step=stop_after_facts)
+        load(spark, extract, root, on_step=stop_after_facts, allow_violations=True)
     except _Stop:
         pass
-    load(spark, extract, root)
+    load(spark, extract, root, allow_violations=True)
     return Warehouse(spark, root).facts()
 
 
 def region_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the region table and the care-board map from the lookup; return the map."""
+    """Replace the region table and the care-board map from the lookup and report the
+    providers matched to a region (stored as ``region_match``); return the map."""
     from rttflow.warehouse.load import refresh_regions
     from rttflow.warehouse.store import Warehouse, new_work_folder
 
     root = new_work_folder(spark, "region-refresh")
     geo = read_geo_lookup(spark, folder)
+    wh = Warehouse(spark, root)
+    dims.provider_dimension(_extract(spark, folder)).write.parquet(wh.path("dim_providers"))
     refresh_regions(spark, geo, root)
     refresh_regions(spark, geo, root)
-    return Warehouse(spark, root).read("dim_icb_region_map")
+    return wh.read("dim_icb_region_map")
 
 
 def _stream_all(spark: SparkSession, folder: str) -> str:
@@ -327,7 +314,7 @@ def _stream_all(spark: SparkSession, folder: str) -> str:
     root = new_work_folder(spark, "stream")
     checkpoint = os.path.join(root, "_checkpoint")
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
-        q = start_ingest(spark, folder, extract.files, root, checkpoint)
+        q = start_ingest(spark, folder, extract.files, root, checkpoint, allow_violations=True)
         q.awaitTermination()
     return root
 
@@ -549,8 +536,8 @@ def dimension_insert_new(spark: SparkSession, folder: str) -> DataFrame:
 
     extract = _extract(spark, folder)
     root = new_work_folder(spark, "dimension-insert")
-    load(spark, extract, root)
-    load(spark, extract, root)
+    load(spark, extract, root, allow_violations=True)
+    load(spark, extract, root, allow_violations=True)
     return Warehouse(spark, root).read("dim_providers")
 
 
@@ -560,5 +547,5 @@ def fact_append(spark: SparkSession, folder: str) -> DataFrame:
     from rttflow.warehouse.store import Warehouse, new_work_folder
 
     root = new_work_folder(spark, "fact-append")
-    load(spark, _extract(spark, folder), root)
+    load(spark, _extract(spark, folder), root, allow_violations=True)
     return Warehouse(spark, root).facts()

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from rttflow.functions.bands import BREACH_WEEKS, LONG_WAIT_WEEKS, Band, quote
 from rttflow.functions.periods import period_to_date
-from rttflow.operators.joins import join_small, maybe_broadcast
 from rttflow.sources.extract import (
     COMMISSIONER_CODE,
     PART_TYPE,
@@ -29,7 +28,6 @@ from rttflow.sources.extract import (
     SUBTOTAL_CODE,
     Extract,
 )
-from rttflow.sources.manifest import loaded_files
 
 COUNTS = "counts"
 MEASURES = ["fact_rows", "total_patients", "breaching_patients", "patients_52plus"]
@@ -39,15 +37,34 @@ GRAIN = ["period_date", "provider_code", "commissioner_code", "treatment_functio
 def kept_lines(extract: Extract) -> DataFrame:
     """All lines of the files the load takes, every column kept.
 
-    The loaded-file list has at most one row per delivered file. It is applied
-    as a scan filter when resolved (see ``Extract.loaded_file_names``), else
-    broadcast into a semi join when the manifest is small enough.
+    The list of files is applied as a scan filter (see ``Extract.loaded_file_names``).
     """
-    names = extract.loaded_file_names
-    if names is not None:
-        return extract.rows.where(F.col("source_file").isin(names))
-    files = loaded_files(extract).select("source_file")
-    return join_small(extract.rows, files, "source_file", "left_semi", bound_rows=extract.file_count)
+    return extract.rows.where(F.col("source_file").isin(extract.loaded_file_names))
+
+
+def line_periods(lines: DataFrame) -> DataFrame:
+    """The distinct ``period`` texts of ``lines`` that name a month, as ``period, period_date``."""
+    return lines.select(PERIOD).distinct().withColumn("period_date", period_to_date(PERIOD)).where("period_date is not null")
+
+
+def latest_lines(extract: Extract, part_types: list[str] | None = None) -> DataFrame:
+    """All kept lines of the last month that has facts.
+
+    The months come from a scan of the ``period`` column alone (a few texts per
+    month). The month is then a plain filter on those texts, which reaches the
+    scan of the lines. A month without facts is passed over for the one before.
+    """
+    lines = kept_lines(extract)
+    if part_types is not None:
+        lines = lines.where(F.col(PART_TYPE).isin(part_types))
+    texts: dict = {}
+    for row in line_periods(lines).collect():
+        texts.setdefault(row["period_date"], []).append(row[PERIOD])
+    for month in sorted(texts, reverse=True):
+        found = lines.where(F.col(PERIOD).isin(sorted(texts[month])))
+        if not found.where(is_fact_line() & has_positive_cell(extract.bands)).isEmpty():
+            return found
+    return lines.where(F.lit(False))
 
 
 def not_subtotal(col: str = SPECIALTY_CODE) -> Column:
@@ -112,19 +129,19 @@ def repeated_lines(extract: Extract, distinct: DataFrame, lines: DataFrame | Non
     """``source_file, line_no`` of lines equal to an earlier line of the file in all but ``line_no``.
 
     Only content groups seen under more than one line number take part: kept
-    lines are matched to those groups (null-safe on every column) and every
-    line number but the group's first is a repeat. The groups are broadcast
-    when their count is proven small; otherwise the planner's shuffle join
-    (with adaptive skew splitting) handles a group that holds many copies.
+    lines are matched to those groups by file and a hash of their content, with
+    full equality (null-safe on every column) as a further condition, and every
+    line number but the group's first is a repeat.
     """
     lines = kept_lines(extract) if lines is None else lines
     content = [*extract.line_columns, COUNTS]
     groups = distinct.where(F.col("line_no") != F.col("last_line_no")).select(
-        *[F.col(c).alias(f"_g_{c}") for c in content], F.col("line_no").alias("_first")
+        *[F.col(c).alias(f"_g_{c}") for c in content], F.col("line_no").alias("_first"), F.xxhash64(*content).alias("_g_hash")
     )
     packed = lines.select(*extract.line_columns, "line_no", pack_counts(extract.bands).alias(COUNTS))
-    cond = [packed[c].eqNullSafe(F.col(f"_g_{c}")) for c in content]
-    matched = packed.join(maybe_broadcast(groups), cond, "inner")
+    packed = packed.withColumn("_hash", F.xxhash64(*content))
+    same = (F.col("source_file") == F.col("_g_source_file")) & (F.col("_hash") == F.col("_g_hash"))
+    matched = packed.join(groups, same).where(F.struct(*content) == F.struct(*[F.col(f"_g_{c}") for c in content]))
     return matched.where(F.col("line_no") != F.col("_first")).select("source_file", "line_no").distinct()
 
 
@@ -173,14 +190,16 @@ def measure_rows(
     part_types: list[str] | None = None,
     breach_weeks: int = BREACH_WEEKS,
     long_wait_weeks: int = LONG_WAIT_WEEKS,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Additive measures per distinct fact line, keyed by the fact grain.
 
     Columns: ``period_date, provider_code, commissioner_code,
     treatment_function_code, rtt_part_type`` and the four measures. Pass
-    ``part_types`` to keep only some pathway part types.
+    ``part_types`` to keep only some pathway part types, and ``lines`` to use
+    only some kept lines.
     """
-    lines = distinct_fact_lines(extract)
+    lines = distinct_fact_lines(extract, lines)
     if part_types is not None:
         lines = lines.where(F.col(PART_TYPE).isin(part_types))
     m = with_line_measures(lines, extract.bands, breach_weeks, long_wait_weeks)

@@ -49,6 +49,8 @@ class FactSet:
     geo: DataFrame | None = None
     band_totals_builder: Callable[[], DataFrame] | None = None
     latest_source: DataFrame | None = None
+    latest_measures_builder: Callable[[], DataFrame] | None = None
+    latest_band_totals_builder: Callable[[], DataFrame] | None = None
 
     @property
     def latest_period(self) -> Column:
@@ -61,13 +63,17 @@ class FactSet:
         return src.agg(F.max("period_date")).scalar()
 
     def latest_measures(self) -> DataFrame:
-        """Measure rows of the latest month only.
-
-        The filter is on a grouping column of the line deduplication, so the
-        optimizer applies it before the lines are shuffled.
-        """
+        """Measure rows of the latest month only."""
+        if self.latest_measures_builder is not None:
+            return self.latest_measures_builder()
         return self.measures.where(F.col("period_date") == self.latest_period)
 
+    def latest_band_totals(self) -> DataFrame:
+        """``band_totals`` of the latest month only."""
+        if self.latest_band_totals_builder is not None:
+            return self.latest_band_totals_builder()
+        return self.band_totals.where(F.col("period_date") == self.latest_period)
+
     @property
     def band_totals(self) -> DataFrame:
         """Patients and facts per month and band (built on first use)."""
@@ -83,7 +89,7 @@ class FactSet:
             provider_dimension,
             treatment_function_dimension,
         )
-        from rttflow.operators.lines import kept_lines, measure_rows
+        from rttflow.operators.lines import kept_lines, latest_lines, measure_rows
 
         dim_lines = dimension_lines(extract)
         return cls(
@@ -93,26 +99,12 @@ class FactSet:
             specialties=treatment_function_dimension(extract, kept_lines(extract)),
             geo=geo,
             band_totals_builder=lambda: band_totals_from_extract(extract, part_types),
-            latest_source=fact_line_periods(extract, part_types),
+            latest_measures_builder=lambda: measure_rows(extract, part_types, lines=latest_lines(extract, part_types)),
+            latest_band_totals_builder=lambda: band_totals_from_extract(extract, part_types, latest_lines(extract, part_types)),
         )
 
 
-def fact_line_periods(extract, part_types: list[str] | None = None) -> DataFrame:
-    """``period_date`` of every kept line that yields a fact (copies included).
-
-    Removing copies never changes which months have facts, so the latest month
-    can be found from this scan without the deduplication shuffle.
-    """
-    from rttflow.functions.periods import period_to_date
-    from rttflow.operators.lines import has_positive_cell, is_fact_line, kept_lines
-
-    lines = kept_lines(extract).where(is_fact_line() & has_positive_cell(extract.bands))
-    if part_types is not None:
-        lines = lines.where(F.col("rtt_part_type").isin(part_types))
-    return lines.select(period_to_date("period").alias("period_date"))
-
-
-def band_totals_from_extract(extract, part_types: list[str] | None = None) -> DataFrame:
+def band_totals_from_extract(extract, part_types: list[str] | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Patients and facts per month and band: ``period_date, band_id, band_lower,
     band_upper, breach_flag, patients, facts``.
 
@@ -122,7 +114,7 @@ def band_totals_from_extract(extract, part_types: list[str] | None = None) -> Da
     from rttflow.functions.bands import BREACH_WEEKS
     from rttflow.operators.lines import COUNTS, distinct_fact_lines
 
-    lines = distinct_fact_lines(extract)
+    lines = distinct_fact_lines(extract, lines)
     if part_types is not None:
         lines = lines.where(F.col("rtt_part_type").isin(part_types))
     bands = extract.bands

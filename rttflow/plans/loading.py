@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from rttflow.functions.bands import HEADER_BAND_PATTERN
 from rttflow.functions.periods import period_to_date
 from rttflow.operators.dimensions import dimension_lines, first_by_line
-from rttflow.operators.joins import join_small
-from rttflow.operators.lines import COUNTS, distinct_fact_lines, kept_lines, pack_counts, with_line_measures
+from rttflow.operators.lines import COUNTS, distinct_fact_lines, distinct_lines, fact_lines_of, kept_lines, with_line_measures
 from rttflow.sources.extract import (
     COMMISSIONER_CODE,
     PERIOD,
@@ -85,7 +84,7 @@ def mixed_month_files(extract: Extract) -> DataFrame:
         F.col("file_name").alias("source_file"), F.col("period_date").alias("file_month")
     )
     per_period = kept_lines(extract).groupBy("source_file", PERIOD).agg(F.count(F.lit(1)).alias("lines"))
-    joined = join_small(per_period, m, "source_file", bound_rows=extract.file_count)
+    joined = per_period.join(m, "source_file")
     return (
         joined.withColumn("period_date", period_to_date(PERIOD))
         .where(~F.col("period_date").eqNullSafe(F.col("file_month")))
@@ -185,7 +184,7 @@ def rejected_lines(extract: Extract, distinct: DataFrame | None = None) -> DataF
     reasons are read off the distinct lines (first copies); repeats come from
     :func:`rttflow.operators.lines.repeated_lines`.
     """
-    from rttflow.operators.lines import distinct_lines, repeated_lines
+    from rttflow.operators.lines import repeated_lines
 
     if distinct is None:
         from rttflow.warehouse.store import work_root
@@ -203,25 +202,24 @@ def rejected_lines(extract: Extract, distinct: DataFrame | None = None) -> DataF
     return repeats.unionByName(firsts).orderBy("source_file", "line_no")
 
 
-def constraint_violations(extract: Extract) -> DataFrame:
+def constraint_violations(extract: Extract, distinct: DataFrame | None = None) -> DataFrame:
     """Rows of the tables to be written that break not-null, length or key rules.
 
     Five rules, always five rows: facts on lines with a null specialty code,
     facts beyond the first per grain with a non-null commissioner, provider and
     commissioner names over 150 characters, and dimension codes over 10.
+    ``distinct`` takes the lines of ``distinct_lines`` where they are stored already.
     """
     from rttflow.operators.dimensions import commissioner_dimension, provider_dimension, treatment_function_dimension
 
     bands = extract.bands
-    lines = kept_lines(extract).where(~F.col(SPECIALTY_CODE).eqNullSafe(F.lit(SUBTOTAL_CODE)))
-    packed = lines.select(*extract.line_columns, "line_no", pack_counts(bands).alias(COUNTS))
-    distinct = packed.groupBy(*extract.line_columns, COUNTS).agg(F.min("line_no").alias("line_no"))
+    distinct = distinct_lines(extract) if distinct is None else distinct
     cells = F.size(F.filter(COUNTS, lambda x: x > 0))
     null_spec = distinct.where(F.col(SPECIALTY_CODE).isNull()).agg(F.sum(cells).alias("n"))
 
     from rttflow.plans.quality import duplicate_fact_grains
 
-    real = distinct_fact_lines(extract).where(F.col(COMMISSIONER_CODE).isNotNull())
+    real = fact_lines_of(distinct).where(F.col(COMMISSIONER_CODE).isNotNull())
     dup = duplicate_fact_grains(real, len(bands)).agg(F.sum(F.col("duplicate_count") - 1).alias("n"))
     dim_lines = dimension_lines(extract)
     prov = provider_dimension(extract, dim_lines)
@@ -253,3 +251,10 @@ def constraint_violations(extract: Extract) -> DataFrame:
         .unionByName(row("commissioner_name_too_long", long_cname))
         .unionByName(row("code_too_long", long_codes))
     )
+
+
+def assert_constraints(extract: Extract, distinct: DataFrame | None = None) -> None:
+    """Stop a load whose rows break not-null, length or key rules, naming the rules and counts."""
+    broken = constraint_violations(extract, distinct).where("violations > 0").orderBy("rule").collect()
+    if broken:
+        raise ValueError("constraint violations: " + ", ".join(f"{r.rule} ({r.violations})" for r in broken))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rttflow.functions.rates import pct_half_up
-from rttflow.operators.joins import maybe_broadcast
 from rttflow.operators.lines import COUNTS, GRAIN, kept_lines, pack_counts
 from rttflow.operators.measures import FactSet, latest, summarize
 from rttflow.sources.extract import (
@@ -64,15 +63,15 @@ def dq_month_coverage(fs: FactSet) -> DataFrame:
 
 def dq_orphan_keys(fs: FactSet, bands: DataFrame) -> DataFrame:
     """Facts whose provider, specialty or band has no dimension row; always three rows."""
-    m = fs.measures
-    orphan_provider = m.join(fs.providers.select("provider_code"), "provider_code", "left_anti").agg(
-        F.sum("fact_rows").alias("n")
-    )
-    orphan_specialty = m.join(
-        fs.specialties.select("treatment_function_code"), "treatment_function_code", "left_anti"
-    ).agg(F.sum("fact_rows").alias("n"))
+
+    def orphans(key: str, members: DataFrame) -> DataFrame:
+        # Summed per code first, so a provider with many lines joins as one row.
+        return summarize(fs.measures, [key]).join(members.select(key), key, "left_anti").agg(F.sum("fact_rows").alias("n"))
+
+    orphan_provider = orphans("provider_code", fs.providers)
+    orphan_specialty = orphans("treatment_function_code", fs.specialties)
     band_facts = fs.band_totals.groupBy("band_id").agg(F.sum("facts").alias("facts"))
-    orphan_band = band_facts.join(maybe_broadcast(bands.select("band_id")), "band_id", "left_anti").agg(
+    orphan_band = band_facts.join(bands.select("band_id"), "band_id", "left_anti").agg(
         F.sum("facts").alias("n")
     )
 
@@ -123,7 +122,7 @@ def _parent_matches(fs: FactSet) -> DataFrame:
     """Providers with a ``matched`` flag: the parent code is a care board of the lookup."""
     if fs.geo is None:
         raise ValueError("this check needs the geography lookup")
-    boards = maybe_broadcast(fs.geo.select(F.col("icb_ref").alias("_icb")).distinct())
+    boards = fs.geo.select(F.col("icb_ref").alias("_icb")).distinct()
     p = fs.providers
     return p.join(boards, p.provider_parent_code == boards._icb, "left").select(
         *p.columns, F.col("_icb").isNotNull().alias("matched")

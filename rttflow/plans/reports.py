@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rttflow.functions.rates import diff_2dp, pct, pct_half_up, round_half_up
-from rttflow.operators.joins import maybe_broadcast
 from rttflow.operators.measures import FactSet, latest, summarize
 from rttflow.operators.ranking import previous_in_group, rank_desc, top_k_ranked
 from rttflow.sources.geography import icb_regions
@@ -139,7 +138,7 @@ def _provider_regions(fs: FactSet, how: str = "inner") -> DataFrame:
     """``provider_code, region_name`` through parent code -> care board -> region."""
     if fs.geo is None:
         raise ValueError("this report needs the geography lookup")
-    regions = maybe_broadcast(icb_regions(fs.geo))
+    regions = icb_regions(fs.geo)
     prov = fs.providers.select("provider_code", "provider_parent_code")
     return prov.join(regions, prov.provider_parent_code == regions.icb_code, how).select("provider_code", "region_name")
 
@@ -303,7 +302,7 @@ def provider_specialty_breach_latest(fs: FactSet) -> DataFrame:
 
 def band_distribution_latest(fs: FactSet) -> DataFrame:
     """National patients per week band in the latest month, bands with facts only."""
-    lt = fs.band_totals.where((F.col("period_date") == fs.latest_period) & (F.col("facts") > 0))
+    lt = fs.latest_band_totals().where(F.col("facts") > 0)
     return lt.select(
         F.col("band_lower").cast("int").alias("band_lower"),
         F.col("band_upper").cast("int").alias("band_upper"),

@@ -23,7 +23,6 @@ GEO_QUERIES = {
     "unmapped_patient_share",
     "region_dimension",
     "region_lookup_refresh",
-    "region_full_refresh",
     "icb_region_map",
 }
 
@@ -44,7 +43,7 @@ MODEL_QUERIES = {
 STORED_FACTS = {"incremental_load", "load_restart_after_stop", "streaming_extract_ingest", "unpivot_to_fact", "fact_append"}
 
 # Queries whose statement is another query's.
-SAME_AS = {"region_full_refresh": "region_lookup_refresh", "icb_region_map": "region_lookup_refresh"}
+SAME_AS = {"icb_region_map": "region_lookup_refresh"}
 
 
 @cache

@@ -8,7 +8,8 @@ A run:
    delivery chunk and line-1 month) minus files whose chunk and month are
    already published under the same or an earlier name, so that the order in
    which files arrive does not matter;
-3. quarantines rejected lines of those files;
+3. quarantines rejected lines of those files, and stops if the rows to be
+   written break a constraint (``allow_violations`` loads them all the same);
 4. appends dimension members not stored yet (first line wins, never updated);
 5. writes the files' facts with dynamic partition overwrite, partitioned by
    month and source file, so a rewrite replaces exactly that file's output;
@@ -28,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rttflow.operators import dimensions as dims
-from rttflow.operators.joins import join_small, maybe_broadcast
 from rttflow.operators.lines import distinct_lines, explode_facts, fact_lines_of
 from rttflow.plans import loading
 from rttflow.sources.extract import Extract
@@ -104,6 +104,7 @@ def load(
     received_by=None,
     on_step: StepHook = _noop,
     rebuild: bool = False,
+    allow_violations: bool = False,
 ) -> dict:
     """Load every unloaded month of ``extract`` into the warehouse at ``root``.
 
@@ -111,6 +112,8 @@ def load(
     then, as a scheduled run would see them. ``on_step`` is called with a step
     name after every write (a hook for monitoring and for stop/restart tests).
     ``rebuild`` replaces the stored facts of files that are already published.
+    Rows that break a constraint (``constraint_violations``) raise a ValueError
+    and nothing is published, unless ``allow_violations`` is set.
     Returns counts of what the run wrote.
     """
     wh = Warehouse(spark, root)
@@ -118,7 +121,7 @@ def load(
     if received_by is not None:
         files = extract.files.where(F.col("received_at") <= F.lit(received_by))
         names = files.select(F.col("file_name").alias("source_file"))
-        extract = Extract(join_small(extract.rows, names, "source_file", "left_semi", bound_rows=extract.file_count), files)
+        extract = Extract(extract.rows.join(names, "source_file", "left_semi"), files)
     if extract.files.isEmpty():
         return {"files": 0}
     _ensure_bands(wh, extract, on_step)
@@ -129,9 +132,9 @@ def load(
         todo.unpersist()
         return {"files": 0}
     names = todo.select("source_file")
-    rows = join_small(extract.rows, names, "source_file", "left_semi", bound_rows=extract.file_count)
+    rows = extract.rows.join(names, "source_file", "left_semi")
     # The batch behaves as if these were the only files delivered.
-    batch = Extract(rows, join_small(extract.files, todo.select(F.col("source_file").alias("file_name")), "file_name", "left_semi", bound_rows=extract.file_count))
+    batch = Extract(rows, extract.files.join(todo.select(F.col("source_file").alias("file_name")), "file_name", "left_semi"))
 
     # One deduplication of the batch's lines, kept in the shared checkpoint
     # folder; the quarantine, the facts and the audit all read it.
@@ -142,6 +145,8 @@ def load(
         wh.path("quarantine")
     )
     on_step("quarantine")
+    if not allow_violations:
+        loading.assert_constraints(batch, distinct)
 
     dim_lines = dims.dimension_lines(batch)
     counts = {}
@@ -205,7 +210,7 @@ def refresh_regions(spark: SparkSession, geo: DataFrame, root: str, on_step: Ste
     providers = wh.read("dim_providers")
     if providers is None:
         return spark.createDataFrame([(0, 0)], "total_providers bigint, matched_providers bigint")
-    icb = maybe_broadcast(spark.read.parquet(wh.path("dim_icb_region_map")).select("icb_code"))
+    icb = spark.read.parquet(wh.path("dim_icb_region_map")).select("icb_code")
     joined = providers.join(icb, providers.provider_parent_code == icb.icb_code, "left")
     report = joined.agg(
         F.count(F.lit(1)).cast("long").alias("total_providers"),

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rttflow.operators.dimensions import FIRST_FILE
-from rttflow.operators.joins import maybe_broadcast
 from rttflow.operators.measures import FactSet
 
 FACT_COLUMNS = [
@@ -115,8 +114,7 @@ class Warehouse:
                 "treatment_function_code string, rtt_part_type string, band_id int, patient_count int"
                 + (", source_file string" if with_source else ""),
             )
-        # One marker per published file: bounded by the number of delivered files.
-        visible = facts.join(maybe_broadcast(winners.select("source_file")), "source_file", "left_semi")
+        visible = facts.join(winners.select("source_file"), "source_file", "left_semi")
         cols = FACT_COLUMNS + (["source_file"] if with_source else [])
         return visible.select(*cols)
 

@@ -13,6 +13,7 @@ import pytest
 from rttflow.plans import loading
 from rttflow.sources.extract import Extract
 from rttflow.warehouse.load import load
+from rttflow.warehouse.store import Warehouse
 from tests.fixtures import APRIL, HEADERS, ID_HEADERS, MARCH, ROW_SCHEMA, hand_rows, line
 
 
@@ -56,3 +57,19 @@ def test_manifest_counts_and_loaded_periods(spark):
     audit = {r.file_name: (r.rows_read, r.subtotal_rows, r.fact_rows, r.new_providers, r.new_commissioners)
              for r in loading.load_audit(ex).collect()}
     assert audit == {MARCH: (3, 1, 7, 2, 1), APRIL: (5, 1, 10, 1, 1)}
+
+
+def test_a_load_that_breaks_a_constraint_publishes_nothing(spark):
+    """Made-up lines: P1's grain comes twice with other counts, and one specialty code is null."""
+    rows = [
+        *hand_rows(),
+        line(APRIL, 8, "RTT-April-2026", "P1", "I1", "C1", "C_100", "A", (7, 0, 0, 0, 0)),
+        line(APRIL, 9, "RTT-April-2026", "P1", "I1", "C1", None, "A", (7, 1, 0, 0, 0)),
+    ]
+    ex = extract_with_headers(spark, rows, {MARCH: ID_HEADERS + HEADERS, APRIL: ID_HEADERS + HEADERS})
+    root = tempfile.mkdtemp(prefix="wh-")
+    with pytest.raises(ValueError, match=r"fact_duplicate_grain \(1\), fact_null_specialty \(2\)"):
+        load(spark, ex, root)
+    assert Warehouse(spark, root).facts().count() == 0
+    load(spark, ex, root, allow_violations=True)
+    assert Warehouse(spark, root).facts().count() == 18

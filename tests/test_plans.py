@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from rttflow import jobs
+from rttflow.operators.lines import kept_lines, line_periods
+from rttflow.operators.measures import FactSet
 from rttflow.plans import reports
+from rttflow.sources.extract import read_extract
 from rttflow.warehouse.load import load
-from tests.fixtures import hand_rows, make_extract
+from tests.fixtures import hand_rows, line, make_extract
 
 BAD_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -25,20 +29,26 @@ def test_reports_have_no_python_or_cartesian_nodes(spark, data_root):
         assert not any(node in plan for node in BAD_NODES), name
 
 
-def test_loaded_files_filter_reaches_the_scan(spark, data_root):
+def test_file_and_month_filters_reach_the_scan(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    plan = plan_text(jobs.national_breach_rate(spark, folder))
-    assert "PushedFilters: [In(source_file" in plan or "In(source_file" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # the plan's text has the whole list of filters
+    for name in ["national_breach_rate", "latest_snapshot", "band_distribution_latest"]:
+        plan = plan_text(getattr(jobs, name)(spark, folder))
+        pushed = re.search(r"PushedFilters: (.*?), ReadSchema", plan)[1]
+        assert "In(source_file" in pushed and "EqualTo(period,RTT-April-2026)" in pushed, name
 
 
-def test_latest_month_filter_applies_before_the_dedup(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    df = jobs.national_breach_rate(spark, folder)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    # The month filter sits under the deduplicating aggregate, next to the scan.
-    agg_at = plan.find("Aggregate [source_file")
-    filter_at = plan.find("scalar-subquery")
-    assert filter_at > agg_at > -1
+def test_finding_the_months_reads_no_band_column(spark, data_root):
+    extract = read_extract(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_text(line_periods(kept_lines(extract)))
+    assert re.search(r"ReadSchema: struct<([^>]*)>", plan)[1] == "source_file:string,period:string"
+
+
+def test_a_newest_month_without_facts_is_passed_over(spark):
+    may = "2026-05-s00-full-extract.csv"  # made-up file with an empty line
+    rows = [*hand_rows(), line(may, 1, "RTT-May-2026", "P1", "I1", "C1", "C_100", "A", (0, None, 0, 0, 0))]
+    fs = FactSet.from_extract(make_extract(spark, rows))
+    assert {r.period_date.month for r in fs.latest_measures().collect()} == {4}
 
 
 def test_warehouse_reports_prune_month_partitions(spark):
