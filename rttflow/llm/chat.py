@@ -66,7 +66,7 @@ def branches(replies: DataFrame, most: int = 1) -> DataFrame:
     A path's score is the mean ``score`` of its messages (null: 0); ties go to
     the leaf that sorts first. Every message knows its parent. Joining that
     table with itself gives the ancestors two, four, eight ... steps up and the
-    score on the way, until all paths have reached a root. The leaves are
+    score on the way; only paths that have not reached a root join again. The leaves are
     ranked, and the same tables then enumerate the chosen leaves' ancestors.
     A message whose parent is missing is a root; messages that reply to each
     other in a circle have no root and are left out. Of rows with equal
@@ -85,13 +85,14 @@ def branches(replies: DataFrame, most: int = 1) -> DataFrame:
     hops = [staged(replies.select(*key, F.col("parent").alias("up"), score, F.lit(1).cast("long").alias("steps")), "hops")]
     longest = replies.count()
     while 1 << (len(hops) - 1) <= longest and not hops[-1].where("up is not null").isEmpty():
-        further = hops[-1].join(other(hops[-1]), meets("up", "node_"), "left").select(
+        open_paths, done = hops[-1].where("up is not null"), hops[-1].where("up is null")
+        further = open_paths.join(other(hops[-1]), meets("up", "node_"), "left").select(
             *key,
             F.col("up_").alias("up"),
             (F.col("total") + F.coalesce("total_", F.lit(0.0))).alias("total"),
             (F.col("steps") + F.coalesce("steps_", F.lit(0))).alias("steps"),
         )
-        hops.append(staged(further, "hops"))
+        hops.append(staged(further.unionByName(done), "hops"))
     rooted = hops.pop().where("up is null")
 
     parents = other(replies.where("parent is not null").select("tree", F.col("parent").alias("node")).distinct())
