@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from rttflow.llm.words import chunks
 
-#: A language is learned from this many labelled documents at most, those with the smallest hashed ids.
+#: A language is learned from this many labelled documents at most, those with the smallest hashes.
 SAMPLE_PER_LANGUAGE = 500
+#: Parts of the hash range in which a language's documents are ranked before the best of all parts are.
+HASH_PARTS = 64
 #: Subwords are hashed to this many rows of the embedding table.
 BUCKETS = 1 << 12
 #: Lengths of subwords in bytes.
@@ -97,19 +99,30 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], seed: int
     return model
 
 
+def sample(labelled: DataFrame) -> DataFrame:
+    """``lang, text`` of the rows to learn from: ``SAMPLE_PER_LANGUAGE`` texts of each language at most.
+
+    Those with the smallest hashes are taken, first in each part of the hash
+    range and then of all parts, so that no task ranks a whole language.
+    Copies of a chosen text are left for ``train`` to drop.
+    """
+    named = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("lot"))
+    chosen = named.select("lang", "lot", F.pmod("lot", F.lit(HASH_PARTS)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("lot"))
+        chosen = chosen.withColumn("n", rank).where(F.col("n") <= SAMPLE_PER_LANGUAGE)
+    return named.join(F.broadcast(chosen.select("lang", "lot").distinct()), ["lang", "lot"], "left_semi").select("lang", "text")
+
+
 def train(labelled: DataFrame) -> Model | None:
     """A model from ``text`` and ``lang`` of a bounded sample of ``labelled``; none if no row has both."""
-    lot = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = ids.withColumn("n", F.row_number().over(lot)).where(F.col("n") <= SAMPLE_PER_LANGUAGE).select("doc_id").distinct()
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, edges in chunks(batches):
             found = [x.tobytes() for x in subword_shares(data, edges)]
             yield pa.RecordBatch.from_arrays([rows.column("lang"), pa.array(found, pa.binary())], ["lang", "shares"])
 
-    sample = labelled.where("lang is not null and text is not null").join(chosen, "doc_id", "left_semi")
-    rows = sample.select("text", "lang").mapInArrow(shares, "lang string, shares binary").collect()
+    rows = sample(labelled).mapInArrow(shares, "lang string, shares binary").distinct().collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r["lang"], bytes(r["shares"])))
