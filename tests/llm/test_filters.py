@@ -116,3 +116,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
 @pytest.mark.parametrize("text", ["<", "]" * 5])
 def test_very_short_texts_have_no_personal_data(text):
     assert personal.pattern_spans(text) == []
+
+
+def test_a_language_is_learned_from_a_bounded_number_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE_PER_LANGUAGE", 5)
+    rows = [(i, f"text {i}", "en") for i in range(40)] + [(100 + i, f"texte {i}", "fr") for i in range(3)] + [(7, None, "en"), (8, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [tuple(r) for r in languages.sample(docs).collect()]
+    assert sorted(lang for lang, _ in found) == ["en"] * 5 + ["fr"] * 3
+    assert sorted(found) == sorted(tuple(r) for r in languages.sample(docs.repartition(7)).collect())
