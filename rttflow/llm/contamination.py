@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare word sequences find passages, local alignment scores them."""
+"""Benchmark decontamination: shared word sequences find passages, local alignment scores them."""
 
 from __future__ import annotations
 
@@ -15,8 +15,6 @@ from rttflow.llm.words import chunks, hash_words
 
 #: Words in a seed.
 SEED = 4
-#: A word sequence is a seed of an item if no more documents have it than this plus ten times those of the item's rarest.
-COMMON = 1000
 #: Alignment scores, for a word that agrees and for one that differs or is left out or put in.
 MATCH, MISS = 2, -1
 #: Least score of a leak, as a share of that of the item's exact text.
@@ -67,39 +65,21 @@ def item_words(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(read, f"item_id {kind}, words array<long>, grams array<long>")
 
 
-def rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``gram, item_id``: the items' word sequences that occur in ``docs`` and are not common there."""
-    grams = items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram"))
-    bits = bitmap(grams, F.col("gram"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, edges in chunks(batches):
-            found, first = hash_words(data, edges, punctuation=False).grams(SEED)
-            at = np.flatnonzero(within(bits, found))
-            doc = np.searchsorted(first, at, "right")
-            once = np.unique(np.stack((found[at].view(np.int64), doc)), axis=1)[0]
-            gram, n = np.unique(once, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    known = staged(grams.join(counts, "gram"), "seed-counts")
-    least = known.groupBy(F.col("item_id").alias("of")).agg(F.min("n").alias("least"))
-    return known.join(least, F.col("item_id") == F.col("of")).where(F.col("n") <= COMMON + 10 * F.col("least")).select("gram", "item_id")
-
-
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, score``: the documents that hold an item's text, exactly or edited.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` (the benchmark) ``item_id``
-    and ``text``. Case and punctuation don't count. Passages around seeds, long
+    and ``text``. Case and punctuation don't count. Every ``SEED``-word window of
+    an item is a seed, however many documents have it. Passages around seeds, long
     enough for the longest item on either side, are aligned with the items whose
-    seeds they have; ``score`` is 1 for the full text, and the best if a document
-    has several passages. Items of fewer than ``SEED`` words can't be told from
+    seeds they have, unless they lack too many of the item's words to reach
+    ``LEAK``; ``score`` is 1 for the full text, and the best if a document has
+    several passages. Items of fewer than ``SEED`` words can't be told from
     common phrases and match nothing, nor do null and empty texts or null item
     ids. Equal passages are aligned once.
     """
     items = staged(item_words(items.where("item_id is not null")).distinct(), "items")
-    seeds = staged(rare_seeds(docs, items), "seeds")
+    seeds = staged(items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram")), "seeds")
     bits = bitmap(seeds, F.col("gram"))
     reach = items.agg(F.max(F.size("words"))).first()[0] or 0
 
@@ -122,8 +102,10 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [[np.array(x, np.int64).view(np.uint64) for x in batch.column(c).to_pylist()] for c in ("item", "words")]
-            columns = [batch.column("passage"), batch.column("item_id"), pa.array(align(*sides))]
-            yield pa.RecordBatch.from_arrays(columns, ["passage", "item_id", "score"])
+            near = [i for i, (item, words) in enumerate(zip(*sides, strict=True)) if np.isin(item, words).sum() >= LEAK * len(item)]
+            ids = [batch.column(c).take(pa.array(near, pa.int64())) for c in ("passage", "item_id")]
+            scores = pa.array(align(*([side[i] for i in near] for side in sides)))
+            yield pa.RecordBatch.from_arrays([*ids, scores], ["passage", "item_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     passages = docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, words array<long>, grams array<long>")

@@ -67,6 +67,14 @@ def test_leaks_are_found_when_copied_or_edited(spark):
     assert contamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_however_many_documents_share_them(spark):
+    item = sentence(1, 40)
+    part = " ".join(item.split()[:30])
+    docs = spark.createDataFrame([(i, part) for i in range(1100)] + [(1100, item)], "doc_id long, text string")
+    found = contamination.leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["score"] for r in found} == {i: 0.75 for i in range(1100)} | {1100: 1.0}
+
+
 def test_rows_are_numbered_within_their_key(spark):
     rows = [(k, v) for k in ("a", "b", None) for v in (3, 1, 1, 2)] + [("a", v) for v in range(500)]
     found = numbered(spark.createDataFrame(rows, "k string, v int"), ["k"], ["v"], "at").orderBy("k", "at").collect()
