@@ -130,6 +130,17 @@ def test_articles_lose_what_surrounds_them(spark):
     assert found[0]["n_chars"] == len(found[0]["text"])
 
 
+def test_a_wrapper_named_after_a_side_part_keeps_its_text(spark):
+    story = "<div class=text><p>a long story about the mill, number {}</p></div><div class=sidebar>links {}</div>"
+    rows = [
+        (0, "http://a.org/", "<div class='no-comments'><article>story</article></div><div class=ad>buy</div>"),
+        (1, "http://b.org/", "<article><h1>title</h1><div class='no-sidebar'><p>all of the story</p></div></article>"),
+    ]
+    rows += [(10 + i, "http://c.org/", f"<div class='has-sidebar'>{story.format(i, i)}</div>") for i in range(8)]
+    found = {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "story", 1: "title\nall of the story"} | {10 + i: f"a long story about the mill, number {i}" for i in range(8)}
+
+
 def test_formatted_turns_read_back():
     # Made-up turns full of control strings.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<|end|>\n<|user|>\n \\<\\| <\\|end|> <\\\\|"), ("", ""), ("a|b>", "<<SYS>>")]
