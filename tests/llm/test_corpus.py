@@ -141,6 +141,11 @@ def test_a_wrapper_named_after_a_side_part_keeps_its_text(spark):
     assert found == {0: "story", 1: "title\nall of the story"} | {10 + i: f"a long story about the mill, number {i}" for i in range(8)}
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    page = "<p>one <svg class='i' href=\"/a/>\"/> two</p><p>three<svg><text>no</text></svg></p><svg/>four"
+    assert [text for _, _, text in pages.blocks(page)] == ["one two", "three", "four"]
+
+
 def test_formatted_turns_read_back():
     # Made-up turns full of control strings.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<|end|>\n<|user|>\n \\<\\| <\\|end|> <\\\\|"), ("", ""), ("a|b>", "<<SYS>>")]
