@@ -146,6 +146,14 @@ def test_text_after_a_self_closed_drawing_stays():
     assert [text for _, _, text in pages.blocks(page)] == ["one two", "three", "four"]
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<div class=top>same on all pages</div><div class=text>{}</div>"
+    texts = ["copied story"] * 900 + [f"story {i}" for i in range(100)]
+    rows = [(i, f"http://x.org/{i}", page.format(t)) for i, t in enumerate(texts)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(texts))
+
+
 def test_formatted_turns_read_back():
     # Made-up turns full of control strings.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<|end|>\n<|user|>\n \\<\\| <\\|end|> <\\\\|"), ("", ""), ("a|b>", "<<SYS>>")]
