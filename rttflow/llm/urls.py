@@ -34,7 +34,7 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class PatternRule:
-    """Words that follow each other in a host or path, with ``*`` for any text between two of them."""
+    """Whole words that follow each other in a host or path, with ``*`` for any text between two of them."""
 
     rule: str
     verdict: str
@@ -45,7 +45,8 @@ class PatternRule:
 
     @property
     def pattern(self) -> str:
-        return r"(?s).*(?<![a-z0-9])" + ".*".join(map(re.escape, self.rule.split("*"))) + r"(?![a-z0-9])"
+        text = ".*".join(map(re.escape, self.rule.split("*")))
+        return "(?s).*" + re.sub(TOKEN, r"(?<![a-z0-9])\g<0>(?![a-z0-9])", text)
 
 
 SITE_RULES = (

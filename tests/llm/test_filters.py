@@ -58,6 +58,15 @@ def test_the_longest_site_rule_decides_and_patterns_judge_the_rest(spark):
     assert urls.judge(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("common", ["casino", "bonus"])
+def test_a_pattern_needs_whole_words_whatever_other_urls_hold(spark, common):
+    asked = ["http://casinos-bonus.example.com/", "http://casino-red-bonus.example.com/"]
+    rows = list(enumerate(asked + [f"http://{common}.example.com/"] * 3))
+    rules = (urls.PatternRule("casino*bonus", "block"),)
+    found = urls.judge(spark.createDataFrame(rows, "page_id long, url string"), pattern_rules=rules).collect()
+    assert {r["page_id"]: r["verdict"] for r in found if r["page_id"] < 2} == {0: "allow", 1: "block"}
+
+
 PERSONAL = [
     # Made-up addresses and numbers; the card numbers are invented and only pass the checksum.
     "write to ann.b@mail.example.org, or a@b, @x.org and c@d.example@e.example",
