@@ -55,12 +55,12 @@ SITE_RULES = (
     SiteRule("example.com/de/", "block"),
     SiteRule("org/fr/", "allow"),
 )
-#: Wordings of hosts and paths that sell pills, bets or clicks.
+#: Wordings of hosts and paths that sell pills, bets or clicks; a site rule can allow a host that one of them blocks wrongly.
 PATTERN_RULES = tuple(
     PatternRule(rule, "block")
     for rule in (
-        "cheap*pills", "online*pharmacy", "free-bets", "free*casino", "casino*bonus", "ads-track", "ad-server",
-        "click*track", "spam-farm", "link-farm", "adult*video", "porn", "xxx", "payday*loan", "replica*watches",
+        "cheap*pills", "online*pharmacy", "free-bets", "casino", "ads-track", "ad-server",
+        "click*track", "spam-farm", "link-farm", "adult", "porn", "xxx", "payday*loan", "replica*watches",
     )
 )
 

@@ -49,6 +49,8 @@ def test_the_longest_site_rule_decides_and_patterns_judge_the_rest(spark):
         "http://x.org/fr/": ("x.org", "/fr/", "org/fr/", "allow"),
         "http://x.net": ("x.net", "", None, "allow"),
         "http://cheap-red-pills.example.com/": ("cheap-red-pills.example.com", "/", None, "block"),
+        "http://m.casino-win.example.com/en/1": ("m.casino-win.example.com", "/en/1", None, "block"),
+        "http://blog.adult-x.example.com/": ("blog.adult-x.example.com", "/", None, "block"),
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
