@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rttflow.llm.words import chunks
 
-#: A language is learned from this many labelled documents at most, those with the smallest hashes.
+#: A language is learned from this many labelled documents at most, different ones with the smallest hashes.
 SAMPLE_PER_LANGUAGE = 500
 #: Parts of the hash range in which a language's documents are ranked before the best of all parts are.
 HASH_PARTS = 64
@@ -100,18 +100,19 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], seed: int
 
 
 def sample(labelled: DataFrame) -> DataFrame:
-    """``lang, text`` of the rows to learn from: ``SAMPLE_PER_LANGUAGE`` texts of each language at most.
+    """``lang, text`` of the rows to learn from: ``SAMPLE_PER_LANGUAGE`` different texts of each language at most.
 
     Those with the smallest hashes are taken, first in each part of the hash
-    range and then of all parts, so that no task ranks a whole language.
-    Copies of a chosen text are left for ``train`` to drop.
+    range and then of all parts, so that no task ranks a whole language. One
+    document stands for all copies of a text; if its row is repeated, ``train``
+    drops the repeats.
     """
-    named = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("lot"))
-    chosen = named.select("lang", "lot", F.pmod("lot", F.lit(HASH_PARTS)).alias("part"))
+    named = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("lot"), F.xxhash64("doc_id", "text").alias("row"))
+    chosen = named.groupBy("lang", "lot").agg(F.min("row").alias("row")).withColumn("part", F.pmod("lot", F.lit(HASH_PARTS)))
     for keys in (["lang", "part"], ["lang"]):
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy("lot"))
         chosen = chosen.withColumn("n", rank).where(F.col("n") <= SAMPLE_PER_LANGUAGE)
-    return named.join(F.broadcast(chosen.select("lang", "lot").distinct()), ["lang", "lot"], "left_semi").select("lang", "text")
+    return named.join(F.broadcast(chosen.select("lang", "row")), ["lang", "row"], "left_semi").select("lang", "text")
 
 
 def train(labelled: DataFrame) -> Model | None:

@@ -136,3 +136,10 @@ def test_a_language_is_learned_from_a_bounded_number_of_texts(spark, monkeypatch
     found = [tuple(r) for r in languages.sample(docs).collect()]
     assert sorted(lang for lang, _ in found) == ["en"] * 5 + ["fr"] * 3
     assert sorted(found) == sorted(tuple(r) for r in languages.sample(docs.repartition(7)).collect())
+
+
+def test_copies_of_a_text_take_one_place_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE_PER_LANGUAGE", 5)
+    rows = [(i, "copied" if i >= 10 else f"text {i}", "en") for i in range(200)]
+    found = [r["text"] for r in languages.sample(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()]
+    assert len(found) == len(set(found)) == 5
