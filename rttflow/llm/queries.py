@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rttflow.llm import contamination, languages, mixing, near_duplicates, pages, personal, quality, sharding, urls
+from rttflow.llm import contamination, languages, mixing, near_duplicates, pages, personal, quality, sharding, token_counts, urls
+from rttflow.warehouse.store import work_root
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +57,9 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return near_duplicates.groups(table(spark, folder, "documents"))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens; the cache of counts stays in the session's shared folder for the next run."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count(table(spark, folder, "documents"), tokenizer, os.path.join(work_root(spark), "token-cache"))

@@ -19,6 +19,24 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A key with more than this part of all rows is joined by broadcast; there can't be more such keys than its inverse.
+HOT = 1 / 1024
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is in ``table``, with its columns; ``table`` has each key once.
+
+    Rows of the few most frequent keys, at most 1 / ``HOT`` of them, stay where
+    they are, so one key may hold any share of the rows. Null keys match nothing.
+    ``rows`` is read three times and should be stored.
+    """
+    least = max(1, int(rows.count() * HOT))
+    hot = rows.groupBy(key).count().where(F.col("count") > least).select(key)
+    hot = staged(table.join(F.broadcast(hot), key, "left_semi"), "hot-keys")
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(rest.join(table, key))
+
+
 def numbered(df: DataFrame, keys: list[str], order: list[str | Column], name: str) -> DataFrame:
     """``df`` with column ``name``: the row's position from 0 among the rows of its ``keys``, by ``order``.
 
