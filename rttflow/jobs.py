@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rttflow.operators import dimensions as dims
 from rttflow.operators.lines import distinct_fact_lines, explode_facts, latest_lines
 from rttflow.operators.measures import FactSet, latest
-from rttflow.plans import loading, quality, reports
+from rttflow.plans import comparisons, history, loading, quality, reports
 from rttflow.sources import geography
 from rttflow.sources.extract import Extract, read_extract, read_geo_lookup
 from rttflow.warehouse.store import FACT_COLUMNS
@@ -78,6 +78,18 @@ def breach_rate_by_part_type(spark, folder):
     return reports.breach_rate_by_part_type(_facts(spark, folder))
 
 
+def provider_breach_ranking_by_part_type(spark, folder):
+    return comparisons.provider_breach_ranking_by_part_type(_facts(spark, folder))
+
+
+def casemix_adjusted_breach_rate(spark, folder):
+    return comparisons.casemix_adjusted_breach_rate(_facts(spark, folder))
+
+
+def waiting_time_percentiles(spark, folder):
+    return comparisons.waiting_time_percentiles(_extract(spark, folder))
+
+
 def region_monthly_trend(spark, folder):
     return reports.region_monthly_trend(_facts(spark, folder, with_geo=True))
 
@@ -178,6 +190,10 @@ def subtotal_reconciliation(spark, folder):
     return quality.subtotal_reconciliation(_extract(spark, folder))
 
 
+def subtotal_gap_causes(spark, folder):
+    return quality.subtotal_gap_causes(_extract(spark, folder))
+
+
 def patients_with_and_without_subtotals(spark, folder):
     return quality.patients_with_and_without_subtotals(_extract(spark, folder))
 
@@ -221,6 +237,10 @@ def provider_dimension(spark, folder):
     return dims.provider_dimension(_extract(spark, folder))
 
 
+def provider_history(spark, folder):
+    return history.provider_history(_extract(spark, folder))
+
+
 def commissioner_dimension(spark, folder):
     return dims.commissioner_dimension(_extract(spark, folder))
 
@@ -289,6 +309,41 @@ def load_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, root).facts()
 
 
+def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files one by one, refusing those that break a constraint; rerun once and return what was decided."""
+    from rttflow.warehouse.guarded import load_guarded
+    from rttflow.warehouse.store import new_work_folder
+
+    extract, root = _extract(spark, folder), new_work_folder(spark, "guarded-load")
+    load_guarded(spark, extract, root)
+    return load_guarded(spark, extract, root)
+
+
+def month_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the months, put later resubmissions in their place, rerun both, and report what changed per provider."""
+    from rttflow.warehouse.load import load
+    from rttflow.warehouse.restate import restate, restatement_report
+    from rttflow.warehouse.store import Warehouse, new_work_folder
+
+    extract, root = _extract(spark, folder), new_work_folder(spark, "restatement")
+    for _ in range(2):
+        load(spark, extract, root, allow_violations=True)
+        restate(spark, extract, root)
+    return restatement_report(Warehouse(spark, root))
+
+
+def warehouse_report_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Load everything, then compare the headline figures of the warehouse with those of the extract."""
+    from rttflow.warehouse.load import load, refresh_regions
+    from rttflow.warehouse.parity import report_parity
+    from rttflow.warehouse.store import Warehouse, new_work_folder
+
+    root = new_work_folder(spark, "parity")
+    load(spark, _extract(spark, folder), root, allow_violations=True)
+    refresh_regions(spark, read_geo_lookup(spark, folder), root)
+    return report_parity(Warehouse(spark, root), _facts(spark, folder, with_geo=True))
+
+
 def region_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the region table and the care-board map from the lookup and report the
     providers matched to a region (stored as ``region_match``); return the map."""
@@ -465,6 +520,18 @@ def breach_risk_training(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scores")
 
 
+def risk_model_backtest(spark, folder):
+    from rttflow.plans import model
+
+    return model.backtest(_model_rows(spark, folder))
+
+
+def breach_risk_forecast(spark, folder):
+    from rttflow.plans import model
+
+    return model.forecast(_panel(spark, folder))
+
+
 # Load steps as separate jobs: each returns what that step produces.
 
 

@@ -53,17 +53,16 @@ def latest_lines(extract: Extract, part_types: list[str] | None = None) -> DataF
     The months come from a scan of the ``period`` column alone (a few texts per
     month). The month is then a plain filter on those texts, which reaches the
     scan of the lines. A month without facts is passed over for the one before.
+    ``part_types`` limits the lines, but not the search for the month.
     """
     lines = kept_lines(extract)
-    if part_types is not None:
-        lines = lines.where(F.col(PART_TYPE).isin(part_types))
     texts: dict = {}
     for row in line_periods(lines).collect():
         texts.setdefault(row["period_date"], []).append(row[PERIOD])
     for month in sorted(texts, reverse=True):
         found = lines.where(F.col(PERIOD).isin(sorted(texts[month])))
         if not found.where(is_fact_line() & has_positive_cell(extract.bands)).isEmpty():
-            return found
+            return found if part_types is None else found.where(F.col(PART_TYPE).isin(part_types))
     return lines.where(F.lit(False))
 
 
@@ -113,14 +112,14 @@ def distinct_lines(extract: Extract, lines: DataFrame | None = None) -> DataFram
 
     Columns: the non-band line columns, ``counts``, ``line_no`` (first line
     number carrying this content), ``last_line_no`` (the last one; it differs
-    from ``line_no`` only when the line was delivered more than once) and
-    ``period_date``. One hash aggregation with partial aggregation, so even a
+    from ``line_no`` only when the line was delivered more than once), ``copies``
+    (rows with this content) and ``period_date``. One hash aggregation with partial aggregation, so even a
     line copied a great many times costs one row per task.
     """
     lines = kept_lines(extract) if lines is None else lines
     packed = lines.select(*extract.line_columns, "line_no", pack_counts(extract.bands).alias(COUNTS))
     grouped = packed.groupBy(*extract.line_columns, COUNTS).agg(
-        F.min("line_no").alias("line_no"), F.max("line_no").alias("last_line_no")
+        F.min("line_no").alias("line_no"), F.max("line_no").alias("last_line_no"), F.count(F.lit(1)).alias("copies")
     )
     return grouped.withColumn("period_date", period_to_date(PERIOD))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rttflow.functions.bands import HEADER_BAND_PATTERN
 from rttflow.functions.periods import period_to_date
 from rttflow.operators.dimensions import dimension_lines, first_by_line
-from rttflow.operators.lines import COUNTS, distinct_fact_lines, distinct_lines, fact_lines_of, kept_lines, with_line_measures
+from rttflow.operators.lines import COUNTS, distinct_fact_lines, distinct_lines, fact_lines_of, kept_lines, not_subtotal, with_line_measures
 from rttflow.sources.extract import (
     COMMISSIONER_CODE,
     PERIOD,
@@ -145,11 +145,15 @@ def audit_rows(
     ).orderBy("file_name")
 
 
-def lines_read(extract: Extract) -> DataFrame:
-    """Lines (repeats included) and subtotal lines per file: ``source_file, rows_read, _subtotals``."""
-    return extract.rows.groupBy("source_file").agg(
-        F.count(F.lit(1)).cast("long").alias("rows_read"),
-        F.count_if(F.col(SPECIALTY_CODE).eqNullSafe(F.lit(SUBTOTAL_CODE))).cast("long").alias("_subtotals"),
+def lines_read(lines: DataFrame) -> DataFrame:
+    """Lines (repeats included) and subtotal lines per file: ``source_file, rows_read, _subtotals``.
+
+    ``lines`` are delivered lines, or distinct ones with their number of ``copies``.
+    """
+    copies = F.col("copies") if "copies" in lines.columns else F.lit(1)
+    return lines.groupBy("source_file").agg(
+        F.sum(copies).cast("long").alias("rows_read"),
+        F.sum(F.when(F.col(SPECIALTY_CODE).eqNullSafe(F.lit(SUBTOTAL_CODE)), copies)).cast("long").alias("_subtotals"),
     )
 
 
@@ -168,7 +172,7 @@ def load_audit(extract: Extract) -> DataFrame:
     prov, comm = first_members(extract)
     return audit_rows(
         files,
-        lines_read(extract),
+        lines_read(extract.rows),
         facts_per_file(distinct_fact_lines(extract), extract.bands),
         prov.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("_new_p")),
         comm.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("_new_c")),
@@ -221,25 +225,14 @@ def constraint_violations(extract: Extract, distinct: DataFrame | None = None) -
 
     real = fact_lines_of(distinct).where(F.col(COMMISSIONER_CODE).isNotNull())
     dup = duplicate_fact_grains(real, len(bands)).agg(F.sum(F.col("duplicate_count") - 1).alias("n"))
-    dim_lines = dimension_lines(extract)
+    dim_lines = distinct.where(not_subtotal())
     prov = provider_dimension(extract, dim_lines)
     comm = commissioner_dimension(extract, dim_lines)
-    spec = treatment_function_dimension(extract)
+    spec = treatment_function_dimension(extract, distinct)
     long_pname = prov.agg(F.count_if(F.length("provider_name") > MAX_NAME_LENGTH).alias("n"))
     long_cname = comm.agg(F.count_if(F.length("commissioner_name") > MAX_NAME_LENGTH).alias("n"))
-
-    def too_long(*cols: str) -> F.Column:
-        cond = F.lit(False)
-        for c in cols:
-            cond = cond | F.coalesce(F.length(c) > MAX_CODE_LENGTH, F.lit(False))
-        return F.count_if(cond)
-
-    long_codes = (
-        prov.agg(too_long("provider_code", "provider_parent_code").alias("n"))
-        .unionByName(comm.agg(too_long("commissioner_code", "commissioner_parent_code").alias("n")))
-        .unionByName(spec.agg(too_long("treatment_function_code").alias("n")))
-        .agg(F.sum("n").alias("n"))
-    )
+    codes = prov.select("provider_code").unionAll(comm.select("commissioner_code")).unionAll(spec.select("treatment_function_code"))
+    long_codes = codes.agg(F.count_if(F.length("provider_code") > MAX_CODE_LENGTH).alias("n"))
 
     def row(rule: str, df: DataFrame) -> DataFrame:
         return df.select(F.lit(rule).alias("rule"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("violations"))

@@ -222,6 +222,66 @@ def fit(rows: DataFrame, max_iter: int = 1000, tol: float = 1e-10, holdout: dt.d
     return FittedModel(scaled.features, coefs, b, test, n_train, test.count())
 
 
+def backtest(rows: DataFrame) -> DataFrame:
+    """``holdout_month, train_rows, test_rows, accuracy, precision, recall`` for every month of ``rows`` but the first.
+
+    Each month is predicted by a model fitted to the months before it, with its
+    own regions and scaling. The scores are null where those months have only
+    one class. The rows are stored once and every fit reads them.
+    """
+    rows = stored(rows)
+    # One entry per month.
+    months = {r["period_date"]: r for r in rows.groupBy("period_date").agg(F.count("*").alias("n"), F.sum("is_high_risk").alias("high")).collect()}
+    scored = []
+    for month in sorted(months)[1:]:
+        earlier = [r for m, r in months.items() if m < month]
+        n, high = sum(r["n"] for r in earlier), sum(r["high"] for r in earlier)
+        scores = [None] * 3
+        if 0 < high < n:
+            scores = list(risk_model_metrics(risk_model_predict(fit(rows, holdout=month))).first())
+        scored.append((month, n, months[month]["n"], *scores))
+    schema = "holdout_month date, train_rows bigint, test_rows bigint, accuracy double, precision double, recall double"
+    return rows.sparkSession.createDataFrame(scored, schema)
+
+
+def forecast_rows(panel: DataFrame) -> DataFrame:
+    """Model rows whose features were all known a month before, and one for the month after the panel's last.
+
+    The size is that of the provider's previous panel row, where
+    ``model_dataset`` takes the month's own. Providers of the last panel month
+    get a row for the next month, without a label.
+    """
+    w = Window.partitionBy("provider_code").orderBy("period_date")
+    known = with_features(panel).withColumn("log_total_patients", F.lag("log_total_patients").over(w))
+    past = known.where(F.col("prior_month_breach_rate_pct").isNotNull()).select(*KEY, "region_name", *BASE_FEATURES, "is_high_risk")
+    last = panel.agg(F.max("period_date").alias("_last"))
+    latest = panel.groupBy("provider_code").agg(
+        F.max("period_date").alias("_month"),
+        F.max_by(F.struct("region_name", "breach_rate_pct", "total_patients"), "period_date").alias("_row"),
+        F.avg("breach_rate_pct").alias("avg_breach_rate_to_date"),
+    )
+    following = latest.join(F.broadcast(last), F.col("_month") == F.col("_last")).select(
+        "provider_code",
+        F.add_months("_last", 1).alias("period_date"),
+        "_row.region_name",
+        F.col("_row.breach_rate_pct").alias("prior_month_breach_rate_pct"),
+        "avg_breach_rate_to_date",
+        F.log(F.col("_row.total_patients").cast("double")).alias("log_total_patients"),
+        F.lit(None).cast("int").alias("is_high_risk"),
+    )
+    return past.unionByName(following)
+
+
+def forecast(panel: DataFrame) -> DataFrame:
+    """``provider_code, forecast_month, probability`` of high risk in the month after the panel's last.
+
+    Raises a ValueError if there is nothing to learn from: no provider with an
+    earlier month, or one class only.
+    """
+    fitted = fit(forecast_rows(stored(panel)))
+    return risk_model_predict(fitted).select("provider_code", F.col("period_date").alias("forecast_month"), "probability")
+
+
 def risk_model_fit(m: FittedModel, spark) -> DataFrame:
     rows = [(f, c) for f, c in zip(m.features, m.coefficients)] + [("intercept", m.intercept)]
     return spark.createDataFrame(rows, "feature string, coefficient double")

@@ -208,6 +208,90 @@ def subtotal_reconciliation(extract: Extract) -> DataFrame:
     )
 
 
+SUBTOTAL, DETAIL, UNASSIGNED = "subtotal", "detail", "unassigned"
+
+
+def _subtotal_groups(extract: Extract) -> DataFrame:
+    """One row per file, period, provider, commissioner and part type, with sums per band as arrays.
+
+    ``subtotal``, ``detail`` and ``unassigned`` (a null specialty code) hold each
+    kind of line's sums, ``n`` without and ``repeated`` with repeated lines, and
+    are null where the group has no such line; ``lowest`` is the least cell.
+    """
+    bands = extract.bands
+    packed = kept_lines(extract).select(*extract.line_columns, "line_no", pack_counts(bands).alias(COUNTS))
+    distinct = packed.groupBy(*extract.line_columns, COUNTS).agg(F.count_distinct("line_no").alias("_times"))
+    code = F.col(SPECIALTY_CODE)
+    kind = F.when(code.isNull(), UNASSIGNED).when(code == SUBTOTAL_CODE, SUBTOTAL).otherwise(DETAIL)
+    cells = [F.coalesce(F.get(COUNTS, F.lit(i)), F.lit(0)).cast("long") for i in range(len(bands))]
+    sums = [F.sum(c).alias(f"_n{i}") for i, c in enumerate(cells)] + [F.sum(c * F.col("_times")).alias(f"_r{i}") for i, c in enumerate(cells)]
+    keys = ["source_file", PERIOD, PROVIDER_CODE, COMMISSIONER_CODE, PART_TYPE]
+    by_kind = distinct.groupBy(*keys, kind.alias("_kind")).agg(*sums, F.min(F.array_min(COUNTS)).alias("_lowest"))
+    pairs = F.array(*[F.struct(F.col(f"_n{i}").alias("n"), F.col(f"_r{i}").alias("repeated")) for i in range(len(bands))])
+    by_kind = by_kind.select(*keys, "_kind", "_lowest", pairs.alias("_sums"))
+    # A group has at most one row of each kind here.
+    kinds = [F.max(F.when(F.col("_kind") == k, F.col("_sums"))).alias(k) for k in (SUBTOTAL, DETAIL, UNASSIGNED)]
+    return by_kind.groupBy(*keys).agg(*kinds, F.min("_lowest").alias("lowest"))
+
+
+def subtotal_gap_causes(extract: Extract) -> DataFrame:
+    """Subtotal cells that differ from the sum of their group's other lines, each with the first cause that fits.
+
+    ``repeated_line``: the sums agree if lines delivered twice count twice.
+    ``null_specialty_code``: they agree if lines without a specialty are left
+    out, or taken for subtotals. ``negative_count``: a cell of the group is
+    negative. ``null_commissioner``: the excess is no more than what the
+    provider's lines without a commissioner hold. Else ``unexplained``.
+    """
+    from rttflow.warehouse.store import work_root
+
+    work_root(extract.rows.sparkSession)
+    groups = _subtotal_groups(extract).checkpoint(eager=True)  # read twice below
+
+    def at(kind: str, field: str, i) -> F.Column:
+        return F.coalesce(F.get(kind, i)[field], F.lit(0))
+
+    place = ["source_file", PERIOD, PROVIDER_CODE, PART_TYPE]
+    no_board = groups.where(F.col(COMMISSIONER_CODE).isNull()).select(
+        *[F.col(c).alias(f"_{c}") for c in place], F.col(DETAIL).alias("_other"), F.col(UNASSIGNED).alias("_other_unassigned")
+    )
+    same = [F.col(c) == F.col(f"_{c}") for c in place] + [F.col(COMMISSIONER_CODE).isNotNull()]
+    joined = groups.where(F.col(SUBTOTAL).isNotNull()).join(no_board, same, "left")
+
+    def cell(column, i) -> F.Column:
+        return F.struct(
+            column.alias("source_column"),
+            at(SUBTOTAL, "n", i).alias("subtotal"),
+            (at(DETAIL, "n", i) + at(UNASSIGNED, "n", i)).alias("detail_sum"),
+            at(SUBTOTAL, "repeated", i).alias("_subtotal"),
+            (at(DETAIL, "repeated", i) + at(UNASSIGNED, "repeated", i)).alias("_detail"),
+            at(UNASSIGNED, "n", i).alias("_null"),
+            (at("_other", "n", i) + at("_other_unassigned", "n", i)).alias("_no_board"),
+        )
+
+    cells = F.inline(F.transform(F.array(*[F.lit(b.column) for b in extract.bands]), cell))
+    cells = joined.select("source_file", PERIOD, PROVIDER_CODE, COMMISSIONER_CODE, PART_TYPE, "lowest", cells)
+    subtotal, detail, null = F.col("subtotal"), F.col("detail_sum"), F.col("_null")
+    cause = (
+        F.when(F.col("_subtotal") == F.col("_detail"), "repeated_line")
+        .when((subtotal == detail - null) | (subtotal + null == detail - null), "null_specialty_code")
+        .when(F.col("lowest") < 0, "negative_count")
+        .when(F.col(COMMISSIONER_CODE).isNotNull() & (subtotal > detail) & (subtotal - detail <= F.col("_no_board")), "null_commissioner")
+        .otherwise("unexplained")
+    )
+    return cells.where(subtotal != detail).select(
+        "source_file",
+        F.col(PERIOD).alias("period"),
+        F.col(PROVIDER_CODE).alias("provider_code"),
+        F.col(COMMISSIONER_CODE).alias("commissioner_code"),
+        F.col(PART_TYPE).alias("rtt_part_type"),
+        "source_column",
+        "subtotal",
+        "detail_sum",
+        cause.alias("cause"),
+    )
+
+
 def patients_with_and_without_subtotals(extract: Extract) -> DataFrame:
     """Latest patients counted with and without the ``C_999`` subtotal lines as facts."""
     from rttflow.operators.lines import has_positive_cell, pack_counts, with_line_measures

@@ -10,6 +10,6 @@ UNION ALL
 SELECT 'commissioner_name_too_long', CAST(count(*) FILTER (WHERE length(commissioner_name) > 150) AS BIGINT) FROM commissioners
 UNION ALL
 SELECT 'code_too_long', CAST(
-    (SELECT count(*) FROM providers WHERE length(provider_code) > 10 OR length(provider_parent_code) > 10)
-  + (SELECT count(*) FROM commissioners WHERE length(commissioner_code) > 10 OR length(commissioner_parent_code) > 10)
+    (SELECT count(*) FROM providers WHERE length(provider_code) > 10)
+  + (SELECT count(*) FROM commissioners WHERE length(commissioner_code) > 10)
   + (SELECT count(*) FROM specialties WHERE length(treatment_function_code) > 10) AS BIGINT)

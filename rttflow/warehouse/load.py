@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rttflow.operators import dimensions as dims
-from rttflow.operators.lines import distinct_lines, explode_facts, fact_lines_of
+from rttflow.operators.lines import distinct_lines, explode_facts, fact_lines_of, not_subtotal
 from rttflow.plans import loading
 from rttflow.sources.extract import Extract
 from rttflow.sources.manifest import file_manifest
@@ -46,7 +46,8 @@ def _noop(step: str) -> None:
     return None
 
 
-def _ensure_bands(wh: Warehouse, extract: Extract, on_step: StepHook) -> None:
+def ensure_bands(wh: Warehouse, extract: Extract, on_step: StepHook = _noop) -> None:
+    """Store the band table on the first load; stop a later one whose bands differ."""
     loading.assert_no_band_drift(extract)
     current = dims.band_dimension(extract)
     stored = wh.read("dim_weeks_bands")
@@ -72,12 +73,12 @@ def files_to_load(wh: Warehouse, extract: Extract, rebuild: bool = False) -> Dat
     m = file_manifest(extract).where("loaded").select(
         F.col("file_name").alias("source_file"), "chunk", F.col("period_date").alias("file_month")
     )
-    winners = wh.published_files()
-    if winners is None:
+    first = wh.first_published()
+    if first is None:
         return m
-    done = winners.withColumnRenamed("source_file", "_published")
-    first = F.col("source_file") <= F.col("_published") if rebuild else F.col("source_file") < F.col("_published")
-    return m.join(done, ["chunk", "file_month"], "left").where(F.col("_published").isNull() | first).drop("_published")
+    done = first.withColumnRenamed("source_file", "_published")
+    earlier = F.col("source_file") <= F.col("_published") if rebuild else F.col("source_file") < F.col("_published")
+    return m.join(done, ["chunk", "file_month"], "left").where(F.col("_published").isNull() | earlier).drop("_published")
 
 
 def _new_members(wh: Warehouse, table: str, key: str, candidates: DataFrame) -> DataFrame:
@@ -91,6 +92,39 @@ def _new_members(wh: Warehouse, table: str, key: str, candidates: DataFrame) ->
     return new.checkpoint(eager=True)
 
 
+def store_members(wh: Warehouse, batch: Extract, distinct: DataFrame, on_step: StepHook = _noop) -> dict[str, int]:
+    """Append the dimension members that the distinct lines of a batch bring; returns how many by table."""
+    lines = distinct.where(not_subtotal())
+    counts = {}
+    for table, key, candidates in (
+        ("dim_providers", "provider_code", dims.provider_dimension(batch, lines, with_first_file=True)),
+        ("dim_commissioners", "commissioner_code", dims.commissioner_dimension(batch, lines, with_first_file=True)),
+        ("dim_treatment_functions", "treatment_function_code", dims.treatment_function_dimension(batch, lines)),
+    ):
+        new = _new_members(wh, table, key, candidates)
+        counts[table] = new.count()
+        if counts[table]:
+            new.write.mode("append").parquet(wh.path(table))
+        on_step(table)
+    return counts
+
+
+def store_facts(wh: Warehouse, fact_lines: DataFrame, on_step: StepHook = _noop) -> None:
+    """Write the facts of distinct fact lines, replacing exactly the partitions of their files."""
+    facts = explode_facts(fact_lines).withColumn("created_at", F.current_timestamp())
+    (
+        facts.select(*FACT_COLUMNS, "created_at", "source_file")
+        # Gathers small pieces of a partition and splits large ones, so files follow the data and not the tasks.
+        .hint("rebalance", "period_date", "source_file")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy("period_date", "source_file")
+        .parquet(wh.path("facts"))
+    )
+    on_step("facts")
+
+
 def _brought_first(wh: Warehouse, table: str, name: str, todo: DataFrame) -> DataFrame:
     """New members per file, from what is stored: the same after a restart."""
     found = wh.members_by_file(table, name)
@@ -124,7 +158,7 @@ def load(
         extract = Extract(extract.rows.join(names, "source_file", "left_semi"), files)
     if extract.files.isEmpty():
         return {"files": 0}
-    _ensure_bands(wh, extract, on_step)
+    ensure_bands(wh, extract, on_step)
 
     todo = files_to_load(wh, extract, rebuild).cache()
     n_files = todo.count()
@@ -137,7 +171,7 @@ def load(
     batch = Extract(rows, extract.files.join(todo.select(F.col("source_file").alias("file_name")), "file_name", "left_semi"))
 
     # One deduplication of the batch's lines, kept in the shared checkpoint
-    # folder; the quarantine, the facts and the audit all read it.
+    # folder; the checks, the dimensions, the facts and the audit all read it.
     distinct = distinct_lines(batch).checkpoint(eager=True)
 
     rejected = loading.rejected_lines(batch, distinct)
@@ -148,36 +182,13 @@ def load(
     if not allow_violations:
         loading.assert_constraints(batch, distinct)
 
-    dim_lines = dims.dimension_lines(batch)
-    counts = {}
-    for table, key, candidates in (
-        ("dim_providers", "provider_code", dims.provider_dimension(batch, dim_lines, with_first_file=True)),
-        ("dim_commissioners", "commissioner_code", dims.commissioner_dimension(batch, dim_lines, with_first_file=True)),
-        ("dim_treatment_functions", "treatment_function_code", dims.treatment_function_dimension(batch)),
-    ):
-        new = _new_members(wh, table, key, candidates)
-        counts[table] = new.count()
-        if counts[table]:
-            new.write.mode("append").parquet(wh.path(table))
-        on_step(table)
-
+    counts = store_members(wh, batch, distinct, on_step)
     fact_lines = fact_lines_of(distinct)
-    facts = explode_facts(fact_lines).withColumn("created_at", F.current_timestamp())
-    (
-        facts.select(*FACT_COLUMNS, "created_at", "source_file")
-        # Gathers small pieces of a partition and splits large ones, so files follow the data and not the tasks.
-        .hint("rebalance", "period_date", "source_file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("period_date", "source_file")
-        .parquet(wh.path("facts"))
-    )
-    on_step("facts")
+    store_facts(wh, fact_lines, on_step)
 
     audit = loading.audit_rows(
         todo.select("source_file", F.lit(True).alias("loaded")),
-        loading.lines_read(batch),
+        loading.lines_read(distinct),
         loading.facts_per_file(fact_lines, batch.bands),
         _brought_first(wh, "dim_providers", "_new_p", todo),
         _brought_first(wh, "dim_commissioners", "_new_c", todo),

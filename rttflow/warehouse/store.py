@@ -7,6 +7,9 @@ Under one root folder:
                       file overwrites exactly its own partitions
 ``published/``        one marker row per published file (chunk, file month,
                       file name), appended only after its facts are written
+``restated/``         one marker row per file that took the place of a published
+                      one (see :mod:`rttflow.warehouse.restate`)
+``load_outcomes/``    what a guarded load decided on each file
 ``dim_providers/``, ``dim_commissioners/``, ``dim_treatment_functions/``
                       insert-only dimensions
 ``dim_weeks_bands/``  written once
@@ -15,8 +18,8 @@ Under one root folder:
 ``load_audit/``       one row per file and load run
 
 Readers only see facts of published files, and for each delivery chunk and
-month only the first published file by name, so a load stopped half way never
-shows a half-written month.
+month only the first published file by name or the one that last restated it,
+so a load stopped half way never shows a half-written month.
 """
 
 from __future__ import annotations
@@ -96,13 +99,29 @@ class Warehouse:
         members = self.spark.read.parquet(self.path(table))
         return members.groupBy(F.col(FIRST_FILE).alias("source_file")).agg(F.count("*").alias(name))
 
-    def published_files(self) -> DataFrame | None:
-        """Winning published file per chunk and month: ``source_file, chunk, file_month``."""
+    def first_published(self) -> DataFrame | None:
+        """The first published file by name per chunk and month: ``source_file, chunk, file_month``."""
         marks = self.read("published")
         if marks is None:
             return None
         return marks.groupBy("chunk", "file_month").agg(F.min("source_file").alias("source_file"))
 
+    def restated_files(self) -> DataFrame | None:
+        """The file that last took the place of a published one, per restated chunk and month."""
+        marks = self.read("restated")
+        if marks is None:
+            return None
+        return marks.groupBy("chunk", "file_month").agg(F.max_by("source_file", "restated_at").alias("source_file"))
+
+    def published_files(self) -> DataFrame | None:
+        """The file that readers see per chunk and month: ``source_file, chunk, file_month``."""
+        first, restated = self.first_published(), self.restated_files()
+        if first is None or restated is None:
+            return first
+        seen = F.coalesce("_restated", "source_file").alias("source_file")
+        restated = restated.withColumnRenamed("source_file", "_restated")
+        return first.join(restated, ["chunk", "file_month"], "left").select("chunk", "file_month", seen)
+
     def facts(self, with_source: bool = False) -> DataFrame:
         """The published fact table (empty schema-only frame before the first load)."""
         facts = self.read("facts")
