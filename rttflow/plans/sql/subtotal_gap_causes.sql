@@ -1,9 +1,12 @@
 , numbered_lines AS (SELECT DISTINCT * FROM kept),
-repeated AS (SELECT * EXCLUDE (line_no), count(*) AS times FROM numbered_lines GROUP BY ALL),
+repeated AS (
+    SELECT COLUMNS(lambda c: NOT regexp_matches(c, '^gt_[0-9]')), coalesce(COLUMNS('^gt_[0-9]'), 0) AS "\0"
+    FROM (SELECT * EXCLUDE (line_no), count(*) AS times FROM numbered_lines GROUP BY ALL)
+),
 long_cells AS (
     SELECT source_file, period, provider_org_code AS p, commissioner_org_code AS c, rtt_part_type AS part, source_column,
            treatment_function_code AS code, times, CAST(n AS BIGINT) AS n
-    FROM (UNPIVOT INCLUDE NULLS repeated ON COLUMNS('^gt_[0-9]') INTO NAME source_column VALUE n)
+    FROM (UNPIVOT repeated ON COLUMNS('^gt_[0-9]') INTO NAME source_column VALUE n)
 ), sums AS (
     SELECT source_file, period, p, c, part, source_column, count(*) FILTER (WHERE code = 'C_999') AS subtotals,
            coalesce(sum(n) FILTER (WHERE code = 'C_999'), 0) AS s, coalesce(sum(n) FILTER (WHERE code IS DISTINCT FROM 'C_999'), 0) AS d,
