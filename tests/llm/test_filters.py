@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -143,3 +144,16 @@ def test_copies_of_a_text_take_one_place_in_the_sample(spark, monkeypatch):
     rows = [(i, "copied" if i >= 10 else f"text {i}", "en") for i in range(200)]
     found = [r["text"] for r in languages.sample(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()]
     assert len(found) == len(set(found)) == 5
+
+
+def test_texts_with_network_ranges_pass_a_trained_field(spark):
+    """A field that has learned addresses marks network ranges too; they are no addresses and must not stop the job."""
+    rng = random.Random(1)
+    learned = [(i, f"host {sentence(i, 6)} at 10.{i % 250}.0.{i % 99} or mail to user{i}@example.com today") for i in range(400)]
+    odd = ["172.16.0.0/12", "10.0.0.0/8", "(10.0.0.1)", "1.2.3.4b", "10.0.0.1:8", "10.0.0.²", "1.2.3.", "...", "9" * 5000 + ".1.1.1"]
+    docs = spark.createDataFrame(learned + [(1000 + i, f"allow {t} and {t} only") for i, t in enumerate(odd)], "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal.scan(docs).collect()}
+    assert len(found) == len(learned) + len(odd) and found[1002].startswith("ip:7:15")
+    for _ in range(3000):
+        text = "".join(rng.choices("0123456789./:()@+ -abé²", k=rng.randint(1, 20)))
+        assert all(personal.plausible(kind, text) in (True, False) for kind in personal.KINDS)
