@@ -1,4 +1,4 @@
-"""Benchmark decontamination: shared word sequences find passages, local alignment scores them."""
+"""Benchmark decontamination: rare word sequences find passages, local alignment scores them."""
 
 from __future__ import annotations
 
@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from rttflow.llm.bitmaps import bitmap, within
 from rttflow.llm.tables import staged
-from rttflow.llm.words import chunks, hash_words
-
-#: Words in a seed.
-SEED = 4
+from rttflow.llm.words import Words, chunks, hash_words
+
+#: Which words of a window make a seed: four in a row, or two on either side of a word that may be an edit.
+SHAPES = (0, 1, 2, 3), (0, 1, 3, 4)
+#: Words in the shortest seed, and in the longest window.
+SEED, SPAN = 4, 5
+#: Words of an item among whose seeds the rarer ones are chosen.
+STRETCH = 16
+#: Part of a stretch's seeds that can be left out. Half of an item has more of them, so a half is always found.
+COMMON = 0.3
 #: Alignment scores, for a word that agrees and for one that differs or is left out or put in.
 MATCH, MISS = 2, -1
 #: Least score of a leak, as a share of that of the item's exact text.
@@ -51,57 +57,94 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     return scores
 
 
+def seeds_in(words: Words, bits: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, word position and hash of every seed, in that order; with ``bits``, of those that can be in that bitmap."""
+    found = []
+    for shape in SHAPES:
+        grams, first = words.picked(shape)
+        hits = np.arange(len(grams)) if bits is None else np.flatnonzero(within(bits, grams))
+        text = np.searchsorted(first, hits, "right") - 1
+        found.append((text, hits - first[text] + words.first[text], grams[hits]))
+    text, at, grams = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((at, text))
+    return text[order], at[order], grams[order]
+
+
+def lists(column: pa.Array) -> list[np.ndarray]:
+    """The hashes of each row of a list column, as views of one buffer."""
+    ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))
+    return np.split(column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), ends[:-1])
+
+
 def item_words(items: DataFrame) -> DataFrame:
-    """``item_id, words, grams``: each item's word hashes and those of its ``SEED``-word windows."""
+    """``item_id, words, seeds``: each item's word hashes, and the hash and ``stretch`` of its seeds."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, edges in chunks(batches):
             words = hash_words(data, edges, punctuation=False)
-            grams, first = words.grams(SEED)
-            columns = [pa.ListArray.from_arrays(pa.array(f.astype(np.int32)), pa.array(v.view(np.int64))) for v, f in ((words.hashes, words.first), (grams, first))]
-            yield pa.RecordBatch.from_arrays([rows.column("item_id"), *columns], ["item_id", "words", "grams"])
+            text, at, grams = seeds_in(words)
+            size = np.diff(words.first)[text]
+            # The last stretch of an item takes what is left over.
+            stretch = np.minimum((at - words.first[text]) // STRETCH, np.maximum(size // STRETCH - 1, 0))
+            pairs = pa.StructArray.from_arrays([pa.array(grams.view(np.int64)), pa.array(stretch.astype(np.int32))], ["gram", "stretch"])
+            first = np.searchsorted(text, np.arange(len(words.first)))
+            columns = [pa.ListArray.from_arrays(pa.array(f.astype(np.int32)), v) for f, v in ((words.first, pa.array(words.hashes.view(np.int64))), (first, pairs))]
+            yield pa.RecordBatch.from_arrays([rows.column("item_id"), *columns], ["item_id", "words", "seeds"])
 
     kind = items.schema["item_id"].dataType.simpleString()
-    return items.select("item_id", "text").mapInArrow(read, f"item_id {kind}, words array<long>, grams array<long>")
+    schema = f"item_id {kind}, words array<long>, seeds array<struct<gram: long, stretch: int>>"
+    return items.select("item_id", "text").mapInArrow(read, schema)
+
+
+def rare_seeds(items: DataFrame) -> DataFrame:
+    """``item_id, gram``: each stretch's seeds without those that most other items share, ``COMMON`` of them at most.
+
+    So a phrase that many items have, such as the wording of a question, is no
+    seed where its item has rarer words nearby, and the documents that have the
+    phrase aren't paired with all those items. How often documents have a seed
+    plays no part: copies of an item can't hide it.
+    """
+    every = staged(items.select("item_id", F.inline("seeds")).distinct(), "item-seeds")
+    counts = every.groupBy(F.col("gram").alias("of")).agg(F.count_distinct("item_id").alias("n"))
+    counted = every.join(counts, F.col("gram") == F.col("of"))
+    limits = counted.groupBy("item_id", "stretch").agg(F.percentile("n", 1 - COMMON).alias("most"))
+    return counted.join(limits, ["item_id", "stretch"]).where("n <= most").select("item_id", "gram").distinct()
 
 
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, score``: the documents that hold an item's text, exactly or edited.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` (the benchmark) ``item_id``
-    and ``text``. Case and punctuation don't count. Every ``SEED``-word window of
-    an item is a seed, however many documents have it. Passages around seeds, long
-    enough for the longest item on either side, are aligned with the items whose
-    seeds they have, unless they lack too many of the item's words to reach
-    ``LEAK``; ``score`` is 1 for the full text, and the best if a document has
-    several passages. Items of fewer than ``SEED`` words can't be told from
-    common phrases and match nothing, nor do null and empty texts or null item
-    ids. Equal passages are aligned once.
+    and ``text``. Case and punctuation don't count. Passages around an item's
+    rarer seeds, long enough for the longest item on either side, are aligned
+    with the items whose seeds they have, unless they lack too many of the
+    item's words to reach ``LEAK``; ``score`` is 1 for the full text, and the
+    best if a document has several passages. Items of fewer than ``SEED`` words
+    can't be told from common phrases and match nothing, nor do null and empty
+    texts or null item ids. Equal passages are aligned once. Repeated rows give
+    the same as one, and an empty table on either side gives an empty result.
     """
     items = staged(item_words(items.where("item_id is not null")).distinct(), "items")
-    seeds = staged(items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram")), "seeds")
+    seeds = staged(rare_seeds(items), "seeds")
     bits = bitmap(seeds, F.col("gram"))
     reach = items.agg(F.max(F.size("words"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, edges in chunks(batches):
             words = hash_words(data, edges, punctuation=False)
-            grams, first = words.grams(SEED)
-            hits = np.flatnonzero(within(bits, grams))
-            doc = np.searchsorted(first, hits, "right") - 1
-            at = hits - first[doc] + words.first[doc]
-            new = np.flatnonzero(np.append(True, (np.diff(doc) > 0) | (np.diff(at) > reach))) if len(hits) else hits
+            doc, at, grams = seeds_in(words, bits)
+            new = np.flatnonzero(np.append(True, (np.diff(doc) > 0) | (np.diff(at) > reach))) if len(doc) else doc
             found = [
-                (i, words.hashes[max(words.first[i], at[a] - reach) : min(words.first[i + 1], at[b - 1] + SEED + reach)], np.unique(grams[hits[a:b]]))
-                for i, a, b in zip(doc[new], new, np.append(new[1:], len(hits))[: len(new)], strict=True)
+                (doc[a], words.hashes[max(words.first[doc[a]], at[a] - reach) : min(words.first[doc[a] + 1], at[b - 1] + SPAN + reach)], np.unique(grams[a:b]))
+                for a, b in zip(new, np.append(new[1:], len(doc))[: len(new)], strict=True)
             ]
             ids = rows.column("doc_id").take(pa.array([i for i, _, _ in found], pa.int64()))
-            lists = [pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in (1, 2)]
-            yield pa.RecordBatch.from_arrays([ids, *lists], ["doc_id", "words", "grams"])
+            columns = [pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in (1, 2)]
+            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "words", "grams"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [[np.array(x, np.int64).view(np.uint64) for x in batch.column(c).to_pylist()] for c in ("item", "words")]
+            sides = [lists(batch.column(c)) for c in ("item", "words")]
             near = [i for i, (item, words) in enumerate(zip(*sides, strict=True)) if np.isin(item, words).sum() >= LEAK * len(item)]
             ids = [batch.column(c).take(pa.array(near, pa.int64())) for c in ("passage", "item_id")]
             scores = pa.array(align(*([side[i] for i in near] for side in sides)))
@@ -122,4 +165,5 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item's text."""
     found = leaks(docs, items).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti").select("row.*")

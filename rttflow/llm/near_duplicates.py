@@ -299,5 +299,6 @@ def keep_one(docs: DataFrame) -> DataFrame:
     ``doc_id`` can't stand for a group and stay as they are.
     """
     first = groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    kept = docs.select("doc_id", F.xxhash64("text").alias("hash"), row).join(first, "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "hash"]).select("row.*").union(docs.where("doc_id is null"))

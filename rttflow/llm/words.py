@@ -6,7 +6,7 @@ form feed and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,13 +82,18 @@ class Words:
 
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all ``n``-word windows and each text's first one, as in ``first``."""
+        return self.picked(range(n))
+
+    def picked(self, places: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``grams``, but of the words at ``places`` of each window alone; gaps don't change a hash."""
+        n = places[-1] + 1
         counts = np.maximum(np.diff(self.first) - (n - 1), 0)
         first = np.concatenate(([0], np.cumsum(counts)))
         if not first[-1]:
             return np.empty(0, np.uint64), first
         every = np.zeros(len(self.hashes) - n + 1, np.uint64)
-        for j in range(n):
-            every += self.hashes[j : j + len(every)] * _STEPS[j]
+        for step, j in zip(_STEPS, places):
+            every += self.hashes[j : j + len(every)] * step
         at = np.repeat(self.first[:-1] - first[:-1], counts) + np.arange(first[-1])
         return mix(every[at]), first
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from rttflow.llm import chat, contamination, mixing, near_duplicates, pages, sharding
 from rttflow.llm.tables import numbered
+from rttflow.llm.words import hash_words, text_bytes
 from tests.llm.samples import edited, sentence
 
 
@@ -180,3 +184,69 @@ def test_long_conversations_keep_their_order(spark):
     found = {r["conv_id"]: r for r in chat.digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
     assert found[1]["n_turns"] == 40 and found[1]["loss_chars"] == sum(len(t[3]) for t in turns[1:40:2])
     assert found[2]["n_turns"] == 1 and found[2]["loss_chars"] == 0
+
+
+def full_alignment(docs, items):
+    """Pairs whose alignment reaches the limit, from every document with every item."""
+    found = set()
+    for d, text in docs:
+        for i, item in items:
+            sides = [hash_words(*text_bytes(pa.array([t])), punctuation=False).hashes for t in (item, text)]
+            if contamination.align([sides[0]], [sides[1]])[0] >= contamination.LEAK:
+                found.add((d, i))
+    return found
+
+
+@pytest.mark.parametrize("rate", [0.1, 0.2, 0.25, 0.3])
+def test_edited_copies_are_found_as_by_full_alignment(spark, rate):
+    """Made-up edits at random places: words changed, left out and put in, in items of 15 to 60 words."""
+    rng = random.Random(int(rate * 100))
+    items = [(i, sentence(900 + i, rng.randint(15, 60))) for i in range(60)]
+
+    def edit(text):
+        out = []
+        for w in text.split():
+            kind = rng.choice("crp") if rng.random() < rate else "k"
+            out += {"k": [w], "c": ["changed"], "r": [], "p": [w, "more"]}[kind]
+        return " ".join(out)
+
+    docs = [(100 * k + i, f"{sentence(5000 + i, 30)} {edit(text)} {sentence(6000 + i, 30)}") for i, text in items for k in range(2)]
+    want = full_alignment(docs, items)
+    got = {(r["doc_id"], r["item_id"]) for r in contamination.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert len(want) > 30 and got <= want and len(got) >= 0.95 * len(want)
+
+
+def test_every_fourth_word_changed_is_a_leak(spark):
+    item = sentence(77, 40)
+    docs = spark.createDataFrame([(1, edited(item, 4)), (2, sentence(78, 40))], "doc_id long, text string")
+    found = contamination.leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 5)]
+
+
+@pytest.mark.parametrize("length", [15, 30, 45])
+def test_many_copies_of_a_half_are_leaks(spark, length):
+    item = sentence(79, length)
+    half = " ".join(item.split()[: -(-length // 2)])
+    docs = spark.createDataFrame([(i, f"{sentence(300 + i, 20)} {half} {sentence(400 + i, 20)}") for i in range(40)], "doc_id long, text string")
+    assert contamination.leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).count() == 40
+
+
+def test_a_stock_phrase_is_no_seed(spark):
+    stock = "which of the following is true"
+    items = spark.createDataFrame([(i, f"{stock} {sentence(i, 30)}") for i in range(20)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{sentence(100 + i, 40)} {stock} {sentence(200 + i, 40)}") for i in range(50)], "doc_id long, text string")
+    seeds = contamination.rare_seeds(contamination.item_words(items))
+    assert seeds.groupBy("gram").count().where("count > 5").count() == 0 and seeds.count() > 20 * 50
+    assert contamination.leaks(docs, items).count() == 0
+
+
+CLASHING = "doc_id long, text string, lang string, source string, leaked string, row string, _text string, `a.b` string, hash string"
+
+
+def test_columns_of_any_name_pass_the_filters(spark):
+    text = sentence(3, 50)
+    docs = spark.createDataFrame([(i, t, "x", "s", *"abcde") for i, t in enumerate([text, text, sentence(4, 50), None, ""])], CLASHING)
+    kept = near_duplicates.keep_one(docs)
+    assert kept.columns == docs.columns and {r[0] for r in kept.collect()} == {0, 2, 3, 4}
+    clean = contamination.remove_leaks(docs, spark.createDataFrame([(1, text)], "item_id long, text string"))
+    assert clean.columns == docs.columns and {r[0] for r in clean.collect()} == {2, 3, 4}
