@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rttflow.llm import contamination, languages, mixing, near_duplicates, pages, personal, quality, sharding, token_counts, urls
-from rttflow.warehouse.store import work_root
+from rttflow.warehouse.store import new_work_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,6 +60,6 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens; the cache of counts stays in the session's shared folder for the next run."""
+    """Every document's tokens, with a new cache; give ``token_counts.count`` a lasting folder to keep it for later runs."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_counts.count(table(spark, folder, "documents"), tokenizer, os.path.join(work_root(spark), "token-cache"))
+    return token_counts.count(table(spark, folder, "documents"), tokenizer, new_work_folder(spark, "token-cache"))
