@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -250,3 +251,34 @@ def test_columns_of_any_name_pass_the_filters(spark):
     assert kept.columns == docs.columns and {r[0] for r in kept.collect()} == {0, 2, 3, 4}
     clean = contamination.remove_leaks(docs, spark.createDataFrame([(1, text)], "item_id long, text string"))
     assert clean.columns == docs.columns and {r[0] for r in clean.collect()} == {2, 3, 4}
+
+
+def test_articles_in_widgets_and_forms_keep_their_text():
+    """Made-up pages as page builders and web frameworks write them."""
+    parts = [f"<p>Paragraph {i} of an article that goes on for a while.</p>" for i in range(6)]
+    told = lambda page: [text for _, _, text in pages.blocks(page)]
+    want = [p[3:-4] for p in parts]
+    widgets = "".join(f'<div class="elementor-widget text">{p}</div>' for p in parts)
+    assert told(f"<article>{widgets}</article>") == want
+    assert all(share is None for _, share, _ in pages.blocks(f"<main>{widgets}</main>"))
+    assert all(share == 1 for _, share, _ in pages.blocks(f"<body>{widgets}</body>"))
+    assert told(f"<form id=aspnetForm><nav>menu</nav><article>{parts[0]}</article></form>") == want[:1]
+    assert told(f"{parts[0]}<form><p>Your name</p></form>") == want[:1]
+    assert told("<a title=it's>don't stop</a>") == ["don't stop"]
+    assert told(f"<div class=no-comments>{parts[0]}</div>") == want[:1]
+    comments = "".join(f"<div class=comment>{p}</div>" for p in parts[2:4])
+    assert told(f"{parts[0]}{parts[1]}<div class=comments>{comments}</div>") == want[:2]
+
+
+@pytest.mark.parametrize("part", ["<a", "a <b ", '<p class="x ', "<!--", "</", "<svg a='", "<b>"])
+def test_broken_markup_takes_linear_time(part):
+    start = time.process_time()
+    pages.blocks(part + "a" * 10**6)
+    pages.blocks(part * (10**6 // len(part)))
+    assert time.process_time() - start < 5
+
+
+def test_text_behind_the_last_tag_stays_unless_it_is_a_comment():
+    cases = {"<p>a</p> 5 < 6 and <b": ["a", "5 < 6 and <b"], "<p>a</p><!-- x > y": ["a"], "<p>a</p><script>x > y": ["a"], "a<!-- b --> c": ["a c"], "x": ["x"], "<p>a<svg/> b": ["a b"]}
+    for page, want in cases.items():
+        assert [text for _, _, text in pages.blocks(page)] == want
