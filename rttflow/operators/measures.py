@@ -51,6 +51,13 @@ class FactSet:
     latest_source: DataFrame | None = None
     latest_measures_builder: Callable[[], DataFrame] | None = None
     latest_band_totals_builder: Callable[[], DataFrame] | None = None
+    providers_builder: Callable[[list[str]], DataFrame] | None = None
+
+    def providers_of(self, codes: list[str]) -> DataFrame:
+        """The provider dimension's rows for a few ``codes``; from an extract, only their lines are read."""
+        if self.providers_builder is not None:
+            return self.providers_builder(codes)
+        return self.providers.where(F.col("provider_code").isin(codes))
 
     @property
     def latest_period(self) -> Column:
@@ -90,6 +97,7 @@ class FactSet:
             treatment_function_dimension,
         )
         from rttflow.operators.lines import kept_lines, latest_lines, measure_rows
+        from rttflow.sources.extract import PROVIDER_CODE
 
         dim_lines = dimension_lines(extract)
         return cls(
@@ -100,6 +108,7 @@ class FactSet:
             geo=geo,
             band_totals_builder=lambda: band_totals_from_extract(extract, part_types),
             latest_measures_builder=lambda: measure_rows(extract, part_types, lines=latest_lines(extract, part_types)),
+            providers_builder=lambda codes: provider_dimension(extract, dim_lines.where(F.col(PROVIDER_CODE).isin(codes))),
             latest_band_totals_builder=lambda: band_totals_from_extract(extract, part_types, latest_lines(extract, part_types)),
         )
 

@@ -15,6 +15,7 @@ from rttflow.functions.rates import diff_2dp, pct, pct_half_up, round_half_up
 from rttflow.operators.measures import FactSet, latest, summarize
 from rttflow.operators.ranking import previous_in_group, rank_desc, top_k_ranked
 from rttflow.sources.geography import icb_regions
+from rttflow.warehouse.store import work_root
 
 MIN_PATIENTS = 100
 TOP_N = 20
@@ -40,14 +41,24 @@ def provider_latest(fs: FactSet) -> DataFrame:
     return summarize(fs.latest_measures(), ["provider_code"])
 
 
+def with_provider_names(top: DataFrame, fs: FactSet) -> DataFrame:
+    """A short ranking with ``provider_name``, looked up for its own codes alone.
+
+    The ranking is stored first, since both its codes and its rows are needed.
+    """
+    work_root(top.sparkSession)
+    top = top.checkpoint(eager=True)
+    codes = sorted({r["provider_code"] for r in top.select("provider_code").collect()})
+    return top.join(fs.providers_of(codes).select("provider_code", "provider_name"), "provider_code", "left")
+
+
 def provider_breach_ranking(fs: FactSet, min_patients: int = MIN_PATIENTS, top_n: int = TOP_N) -> DataFrame:
     """Worst ``top_n`` providers by latest breach rate among those with ``min_patients``+."""
     prov = provider_latest(fs).where(F.col("total_patients") >= min_patients)
     prov = prov.withColumn("_rate", pct("breaching_patients", "total_patients"))
     top = top_k_ranked(prov, "_rate", "provider_code", top_n, "breach_rank")
-    names = fs.providers.select("provider_code", "provider_name")
     return (
-        top.join(names, "provider_code", "left")
+        with_provider_names(top, fs)
         .select(
             "provider_code",
             "provider_name",
@@ -65,9 +76,8 @@ def long_wait_ranking(fs: FactSet, min_patients: int = MIN_PATIENTS, top_n: int
     prov = provider_latest(fs).where(F.col("total_patients") >= min_patients)
     prov = prov.withColumn("_share", pct("patients_52plus", "total_patients"))
     top = top_k_ranked(prov, "_share", "provider_code", top_n, "long_wait_rank")
-    names = fs.providers.select("provider_code", "provider_name")
     return (
-        top.join(names, "provider_code", "left")
+        with_provider_names(top, fs)
         .select(
             "provider_code",
             "provider_name",
