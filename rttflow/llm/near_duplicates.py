@@ -60,20 +60,32 @@ def prefix_length(n):
     return n - (4 * n + 4) // 5 + 1
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two ascending sets have a Jaccard similarity of at least 0.8.
+def sketches(sets: Words) -> list[bytes]:
+    """Each set's prefix under every further order, as the first 32 bits of its hashes there."""
+    parts = []
+    for key in ORDERS:
+        ordered = each(Words(mix(sets.hashes ^ np.uint64(key)), sets.first))
+        parts.append([_first(x, prefix_length(len(x))) if len(x) else b"" for x in ordered])
+    return [b"".join(p) for p in zip(*parts, strict=True)]
+
+
+def _first(hashes: np.ndarray, count: int) -> bytes:
+    return (np.partition(hashes, count - 1)[:count] >> np.uint64(32)).astype(np.uint32).tobytes()
+
 
-    The sets must meet in their prefixes under every further order before all
-    their elements are compared.
+def can_link(a: bytes, n: int, b: bytes, m: int) -> bool:
+    """Whether sets of ``n`` and ``m`` elements with these sketches share enough prefix tokens under every further order.
+
+    What two sets share lies in both prefixes, or behind the one that ends
+    first. Equal first bits of two hashes only let more pairs through.
     """
-    if 5 * min(len(a), len(b)) < 4 * max(len(a), len(b)):
-        return False
-    for key in ORDERS:
-        pa_, pb = prefix_length(len(a)), prefix_length(len(b))
-        xa, xb = mix(a ^ np.uint64(key)), mix(b ^ np.uint64(key))
-        xa, xb = np.partition(xa, pa_ - 1)[:pa_], np.partition(xb, pb - 1)[:pb]
-        if not _overlap(xa, xb):
-            return False
+    need = max(1, -(-4 * (n + m) // 9) - max(n - prefix_length(n), m - prefix_length(m)))
+    orders = [np.frombuffer(x, np.uint32).reshape(len(ORDERS), -1) for x in (a, b)]
+    return all(_overlap(x, y) >= need for x, y in zip(*orders, strict=True))
+
+
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two ascending sets have a Jaccard similarity of at least 0.8."""
     both = _overlap(a, b)
     return 5 * both >= 4 * (len(a) + len(b) - both)
 
@@ -85,17 +97,18 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def sets_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, set_id, n_shingles`` for every row; no set for texts without words."""
+    """``doc_id, set_id, n_shingles, sketch`` for every row; no set for texts without words."""
 
     def name_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, edges in chunks(batches):
             sets = shingle_sets(data, edges)
             sizes = np.diff(sets.first)
             names = pa.array(set_names(sets), mask=sizes == 0)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), names, pa.array(sizes)], ["doc_id", "set_id", "n_shingles"])
+            columns = [rows.column("doc_id"), names, pa.array(sizes), pa.array(sketches(sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n_shingles", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(name_all, f"doc_id {kind}, set_id long, n_shingles long")
+    return docs.select("doc_id", "text").mapInArrow(name_all, f"doc_id {kind}, set_id long, n_shingles long, sketch binary")
 
 
 def block_bits(total: int) -> int:
@@ -201,16 +214,37 @@ def rare_pairs(tokens: DataFrame) -> DataFrame:
     return met.groupBy("a", "b", "need").agg(F.sum("hits").alias("hits")).where("hits >= need").select("a", "b")
 
 
+def ends(pairs: DataFrame) -> DataFrame:
+    """The sets that ``pairs`` name, each once."""
+    return pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+
+
+def crossing(names: DataFrame, standing: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` that also share enough prefix tokens under the further orders, by the sketches of their sets."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(k).to_pylist() for k in ("sketch_a", "n_a", "sketch_b", "n_b")]
+            keep = [can_link(*pair) for pair in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    known = names.withColumn("key", F.xxhash64("doc_id")).join(standing, ["key", "set_id"], "left_semi").dropDuplicates(["set_id"])
+    sides = [known.select(*[F.col(c).alias(d + k) for c, d in (("set_id", ""), ("n_shingles", "n_"), ("sketch", "sketch_"))]) for k in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(meet, "a long, b long")
+
+
 def verified(docs: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` of sets (``a``, ``b``) whose similarity is at least 0.8, compared by their texts.
 
+    Texts are only fetched for pairs that pass the filters of all token orders.
     One document stands for each set. A bitmap of these documents keeps most
     other texts out of the shuffle.
     """
     pairs = staged(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    one = names.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id", "left_semi")
-    one = staged(one.select("set_id", "doc_id", F.xxhash64("doc_id").alias("key")), "standing")
+    one = names.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(ends(pairs), "set_id", "left_semi")
+    one = staged(one.select("set_id", F.xxhash64("doc_id").alias("key")), "standing")
+    pairs = staged(crossing(names, one, pairs), "crossing-pairs")
+    one = staged(one.join(ends(pairs), "set_id", "left_semi"), "compared")
     bits = bitmap(one, F.col("key"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,13 +6,14 @@ import random
 import time
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rttflow.llm import chat, contamination, mixing, near_duplicates, pages, sharding
 from rttflow.llm.tables import numbered
-from rttflow.llm.words import hash_words, text_bytes
+from rttflow.llm.words import Words, hash_words, text_bytes
 from tests.llm.samples import edited, sentence
 
 
@@ -43,6 +44,29 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(shingles(t)) for t in texts]
 
 
+def test_every_token_order_rules_out_pairs_but_no_link(monkeypatch):
+    """Pairs of random sets, from disjoint to equal: whatever is similar passes, and each order alone stops others."""
+    rng = np.random.default_rng(7)
+    pairs = []
+    for n in (1, 2, 4, 5, 9, 30, 200):
+        for kept in range(0, n + 1, max(1, n // 25)):
+            a = rng.integers(0, 2**63, n, np.uint64)
+            more = rng.integers(0, 2**63, rng.integers(kept == 0, n - kept + 2), np.uint64)
+            pairs.append((np.sort(a), np.sort(np.append(a[:kept], more))))
+    linked = [near_duplicates.similar(a, b) for a, b in pairs]
+    assert 10 < sum(linked) < len(pairs) / 2
+    passed = []
+    for orders in [near_duplicates.ORDERS, *[(key,) for key in near_duplicates.ORDERS]]:
+        monkeypatch.setattr(near_duplicates, "ORDERS", orders)
+        found = []
+        for a, b in pairs:
+            x, y = near_duplicates.sketches(Words(np.append(a, b), np.array([0, len(a), len(a) + len(b)])))
+            found.append(near_duplicates.can_link(x, len(a), y, len(b)))
+        assert all(f for f, link in zip(found, linked, strict=True) if link)
+        passed.append(sum(found))
+    assert passed[0] <= min(passed[1:]) and max(passed[1:]) < 0.8 * len(pairs)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = sentence(1)
     docs = spark.createDataFrame([(3, text), (1, text), (1, text), (5, None), (6, sentence(2)), (None, "z")], "doc_id long, text string")
