@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rttflow.operators import dimensions as dims
 from rttflow.operators.lines import distinct_fact_lines, explode_facts, latest_lines
 from rttflow.operators.measures import FactSet, latest
-from rttflow.plans import comparisons, history, loading, quality, reports
+from rttflow.plans import changes, comparisons, history, loading, quality, reports
 from rttflow.sources import geography
 from rttflow.sources.extract import Extract, read_extract, read_geo_lookup
 from rttflow.warehouse.store import FACT_COLUMNS
@@ -86,6 +86,14 @@ def casemix_adjusted_breach_rate(spark, folder):
     return comparisons.casemix_adjusted_breach_rate(_facts(spark, folder))
 
 
+def missing_submissions(spark, folder):
+    return changes.missing_submissions(_facts(spark, folder))
+
+
+def breach_rate_drivers(spark, folder):
+    return changes.breach_rate_drivers(_facts(spark, folder))
+
+
 def waiting_time_percentiles(spark, folder):
     return comparisons.waiting_time_percentiles(_extract(spark, folder))
 
