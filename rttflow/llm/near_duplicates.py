@@ -61,7 +61,7 @@ def prefix_length(n):
 
 
 def sketches(sets: Words) -> list[bytes]:
-    """Each set's prefix under every further order, as the first 32 bits of its hashes there."""
+    """Each set's prefix under every further order, as the last 16 bits of its hashes there."""
     parts = []
     for key in ORDERS:
         ordered = each(Words(mix(sets.hashes ^ np.uint64(key)), sets.first))
@@ -70,17 +70,17 @@ def sketches(sets: Words) -> list[bytes]:
 
 
 def _first(hashes: np.ndarray, count: int) -> bytes:
-    return (np.partition(hashes, count - 1)[:count] >> np.uint64(32)).astype(np.uint32).tobytes()
+    return np.partition(hashes, count - 1)[:count].astype(np.uint16).tobytes()
 
 
 def can_link(a: bytes, n: int, b: bytes, m: int) -> bool:
     """Whether sets of ``n`` and ``m`` elements with these sketches share enough prefix tokens under every further order.
 
     What two sets share lies in both prefixes, or behind the one that ends
-    first. Equal first bits of two hashes only let more pairs through.
+    first. Equal last bits of two hashes only let more pairs through.
     """
     need = max(1, -(-4 * (n + m) // 9) - max(n - prefix_length(n), m - prefix_length(m)))
-    orders = [np.frombuffer(x, np.uint32).reshape(len(ORDERS), -1) for x in (a, b)]
+    orders = [np.frombuffer(x, np.uint16).reshape(len(ORDERS), -1) for x in (a, b)]
     return all(_overlap(x, y) >= need for x, y in zip(*orders, strict=True))
 
 
@@ -220,7 +220,10 @@ def ends(pairs: DataFrame) -> DataFrame:
 
 
 def crossing(names: DataFrame, standing: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` that also share enough prefix tokens under the further orders, by the sketches of their sets."""
+    """The ``pairs`` that also share enough prefix tokens under the further orders, by the sketches of their sets.
+
+    A bitmap of the documents that stand for these sets keeps most other sketches out of the shuffle.
+    """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,7 +231,14 @@ def crossing(names: DataFrame, standing: DataFrame, pairs: DataFrame) -> DataFra
             keep = [can_link(*pair) for pair in zip(*columns, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    known = names.withColumn("key", F.xxhash64("doc_id")).join(standing, ["key", "set_id"], "left_semi").dropDuplicates(["set_id"])
+    bits = bitmap(standing, F.col("key"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(within(bits, batch.column("key").to_numpy().view(np.uint64))))
+
+    known = names.select(F.xxhash64("doc_id").alias("key"), "set_id", "n_shingles", "sketch")
+    known = known.mapInArrow(pick, known.schema).join(standing, ["key", "set_id"], "left_semi").dropDuplicates(["set_id"])
     sides = [known.select(*[F.col(c).alias(d + k) for c, d in (("set_id", ""), ("n_shingles", "n_"), ("sketch", "sketch_"))]) for k in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(meet, "a long, b long")
 
