@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rttflow.operators import dimensions as dims
 from rttflow.operators.lines import distinct_fact_lines, explode_facts, latest_lines
 from rttflow.operators.measures import FactSet, latest
-from rttflow.plans import changes, comparisons, history, loading, quality, reports
+from rttflow.plans import changes, comparisons, history, loading, peers, quality, reports, waits
 from rttflow.sources import geography
 from rttflow.sources.extract import Extract, read_extract, read_geo_lookup
 from rttflow.warehouse.store import FACT_COLUMNS
@@ -98,6 +98,23 @@ def waiting_time_percentiles(spark, folder):
     return comparisons.waiting_time_percentiles(_extract(spark, folder))
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard's table under a fresh folder and return it."""
+    from rttflow.warehouse.store import new_work_folder
+
+    out = new_work_folder(spark, "dashboard")
+    waits.dashboard_cube(_extract(spark, folder), read_geo_lookup(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def waiting_list_projection(spark, folder):
+    return waits.waiting_list_projection(_extract(spark, folder))
+
+
+def provider_peers(spark, folder):
+    return peers.provider_peers(_facts(spark, folder))
+
+
 def region_monthly_trend(spark, folder):
     return reports.region_monthly_trend(_facts(spark, folder, with_geo=True))
 

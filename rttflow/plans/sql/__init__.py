@@ -24,6 +24,7 @@ GEO_QUERIES = {
     "region_dimension",
     "region_lookup_refresh",
     "icb_region_map",
+    "dashboard_cube",
 }
 
 # Queries built on the model panel (geography and model definitions).
