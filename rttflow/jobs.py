@@ -369,6 +369,17 @@ def warehouse_report_parity(spark: SparkSession, folder: str) -> DataFrame:
     return report_parity(Warehouse(spark, root), _facts(spark, folder, with_geo=True))
 
 
+def monthly_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Release the delivered months and run again, which changes nothing; return the checks."""
+    from rttflow.warehouse.release import release_month
+    from rttflow.warehouse.store import new_work_folder
+
+    extract, geo = _extract(spark, folder), read_geo_lookup(spark, folder)
+    root = new_work_folder(spark, "release")
+    release_month(spark, extract, geo, root, allow_violations=True)
+    return release_month(spark, extract, geo, root, allow_violations=True)
+
+
 def region_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the region table and the care-board map from the lookup and report the
     providers matched to a region (stored as ``region_match``); return the map."""

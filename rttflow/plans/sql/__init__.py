@@ -25,6 +25,7 @@ GEO_QUERIES = {
     "region_lookup_refresh",
     "icb_region_map",
     "dashboard_cube",
+    "monthly_release",
 }
 
 # Queries built on the model panel (geography and model definitions).
