@@ -77,8 +77,8 @@ def _copies(sized: DataFrame, weights: tuple[int, ...], seed: int) -> DataFrame:
     placed = ranked.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate)
 
     def copies(offset: Column) -> Column:
-        upto = F.col("rate") * F.col("place")
-        return F.floor(upto + F.col("rate") + offset) - F.floor(upto + offset)
+        start, end = (F.floor(F.col("rate") * place + offset) for place in (F.col("place"), F.col("place") + 1))
+        return end - start
 
     offsets = [F.pmod(F.xxhash64(F.lit(seed + k), F.col("source")), F.lit(1 << 20)) / (1 << 20) for k in range(OFFSETS)]
     misses = [F.struct(F.abs(F.sum(copies(o) * F.col("size")) - F.first("target")), F.first(o)) for o in offsets]
