@@ -18,8 +18,8 @@ LARGE = 1 / 64
 WHOLE = 1 / 4
 #: What bytes, tokens and rows count for in the dot product; bytes are to be the most even.
 WEIGHTS = np.array([8, 1, 0.1])
-#: Rows packed by one task at a time.
-BUCKET_ROWS = 1 << 14
+#: Groups packed by one task at a time.
+BUCKET_GROUPS = 1 << 14
 
 
 def place(loads: np.ndarray, room: np.ndarray) -> list[int]:
@@ -41,9 +41,9 @@ def pack(docs: DataFrame, shards: int = 24) -> DataFrame:
     Equal texts are one group and share a shard, unless the group holds more
     than ``WHOLE`` of a shard: then its rows are cut into equal pieces. Large groups,
     of which there can be only ``3 * shards / LARGE``, are placed first, on the
-    driver. All others are dealt into buckets, and each bucket is packed
-    by itself into its part of the room that the large groups leave, so the
-    shards stay even in bytes, tokens and rows at any number of rows. ``slot``
+    driver. All others are dealt into buckets, one row for each group, and each
+    bucket is packed by itself into its part of the room that the large groups
+    leave, so the shards stay even in bytes, tokens and rows at any number of rows. ``slot``
     numbers a shard's rows from 0. The law kept is ``bytes``: shards have nearly
     equal sizes. Repeated rows are placed like any others; an empty table gives
     an empty result.
@@ -59,10 +59,12 @@ def pack(docs: DataFrame, shards: int = 24) -> DataFrame:
         ),
         "shard-rows",
     )
+    loads = ["size", "tokens", "rows"]
     sums = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
-    total = np.maximum(np.array([x or 0 for x in rows.agg(*sums).first()], dtype=float), 1)
-    most = F.greatest(*[F.col(c) / F.lit(t * LARGE / shards) for c, t in zip(("size", "tokens", "rows"), total, strict=True)])
-    large = rows.groupBy("group").agg(*sums).where(most > 1).orderBy("group").collect()
+    groups = staged(rows.groupBy("group").agg(*sums), "shard-groups")
+    total = np.maximum(np.array([x or 0 for x in groups.agg(*[F.sum(c) for c in loads]).first()], dtype=float), 1)
+    is_large = F.greatest(*[F.col(c) / F.lit(t * LARGE / shards) for c, t in zip(loads, total, strict=True)]) > 1
+    large = groups.where(is_large).orderBy("group").collect()
 
     shares = [np.array(g[1:], dtype=float) / total for g in large]
     counts = [min(g["rows"], max(1, int(np.ceil(x.max() * shards / WHOLE)))) for g, x in zip(large, shares, strict=True)]
@@ -76,19 +78,17 @@ def pack(docs: DataFrame, shards: int = 24) -> DataFrame:
     piece = F.floor(F.col("at") * F.size("places") / F.col("of")).cast("int")
     first = ranked.select(*rows.columns, F.get("places", piece).alias("shard"))
 
-    buckets = max(1, round(int(total[2]) / BUCKET_ROWS))
-    rest = rows.join(F.broadcast(known), F.col("group") == F.col("large"), "left_anti")
-    dealt = rest.select("*", F.lit(0).alias("shard"), F.pmod("group", F.lit(buckets)).alias("bucket"))
+    others = groups.where(~is_large)
+    buckets = max(1, round(others.count() / BUCKET_GROUPS))
     room = np.maximum(room, 0) / np.maximum(np.maximum(room, 0).sum(axis=0), 1e-12)
 
-    def pack_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        loads = rows.groupby("group")[["size", "tokens"]].sum()
-        loads["rows"] = rows.groupby("group").size()
-        share = loads.to_numpy(float) / np.maximum(loads.to_numpy(float).sum(axis=0), 1)
-        found = pd.Series(place(share, room.copy()), index=loads.index)
-        return rows.assign(shard=rows["group"].map(found).astype("int32"))
+    def pack_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
+        held = bucket[loads].to_numpy(float)
+        return pd.DataFrame({"group": bucket["group"], "shard": place(held / np.maximum(held.sum(axis=0), 1), room.copy())})
 
-    packed = dealt.groupBy("bucket").applyInPandas(pack_bucket, dealt.schema).drop("bucket")
+    placed = others.groupBy(F.pmod("group", F.lit(buckets))).applyInPandas(pack_bucket, "group long, shard int")
+    rest = rows.join(F.broadcast(known), F.col("group") == F.col("large"), "left_anti")
+    packed = rest.join(placed, "group").select(*rows.columns, "shard")
     return numbered(first.unionByName(packed), ["shard"], ["doc_id", "group"], "slot").select(
         "doc_id",
         "size",

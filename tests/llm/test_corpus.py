@@ -306,3 +306,16 @@ def test_text_behind_the_last_tag_stays_unless_it_is_a_comment():
     cases = {"<p>a</p> 5 < 6 and <b": ["a", "5 < 6 and <b"], "<p>a</p><!-- x > y": ["a"], "<p>a</p><script>x > y": ["a"], "a<!-- b --> c": ["a c"], "x": ["x"], "<p>a<svg/> b": ["a b"]}
     for page, want in cases.items():
         assert [text for _, _, text in pages.blocks(page)] == want
+
+
+def test_loads_go_where_the_dot_product_is_highest():
+    """Against a plain search over all shards, largest load first."""
+    rng = np.random.default_rng(3)
+    loads, room = rng.random((60, 3)) / 60, np.full((5, 3), 1 / 5)
+    left, want = room.tolist(), [0] * len(loads)
+    weights = sharding.WEIGHTS.tolist()
+    for i in sorted(range(len(loads)), key=lambda i: -sum(w * x for w, x in zip(weights, loads[i]))):
+        fits = [sum(w * x * r for w, x, r in zip(weights, loads[i], shard)) for shard in left]
+        want[i] = fits.index(max(fits))
+        left[want[i]] = [r - x for r, x in zip(left[want[i]], loads[i])]
+    assert sharding.place(loads, room) == want and np.allclose(room, left)
