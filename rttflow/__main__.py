@@ -1,13 +1,15 @@
-"""Command line: run the load, a region refresh or any job.
+"""Command line: run the load, a monthly release, a region refresh or any job.
 
     python -m rttflow load --input DIR --warehouse DIR [--csv] [--allow-violations]
+    python -m rttflow release --input DIR --warehouse DIR [--allow-violations]
     python -m rttflow refresh-regions --input DIR --warehouse DIR
     python -m rttflow run JOB --input DIR [--output DIR] [--show N]
     python -m rttflow list
 
 ``load`` reads the extract tables in ``--input``, or with ``--csv`` the raw
 ``*.csv`` files there. It stops before publishing if rows break a constraint,
-unless ``--allow-violations`` is given. ``run`` writes the job's result as Parquet to ``--output`` when given, else
+unless ``--allow-violations`` is given. ``release`` also loads, then checks the
+warehouse and publishes all reports or none; it fails if a check does. ``run`` writes the job's result as Parquet to ``--output`` when given, else
 prints the first ``--show`` rows. The Spark session comes from the usual
 ``spark-submit`` settings; set ``spark.checkpoint.dir`` to shared storage.
 """
@@ -43,6 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     p_load.add_argument("--warehouse", required=True)
     p_load.add_argument("--csv", action="store_true", help="the input folder holds raw CSV files")
     p_load.add_argument("--allow-violations", action="store_true", help="publish rows that break a constraint")
+    p_release = sub.add_parser("release", help="load, check the warehouse and publish all reports together")
+    p_release.add_argument("--input", required=True)
+    p_release.add_argument("--warehouse", required=True)
+    p_release.add_argument("--allow-violations", action="store_true", help="load rows that break a constraint")
     p_geo = sub.add_parser("refresh-regions", help="replace the region tables from the lookup")
     p_geo.add_argument("--input", required=True)
     p_geo.add_argument("--warehouse", required=True)
@@ -69,6 +75,14 @@ def main(argv: list[str] | None = None) -> int:
         else:
             extract = read_extract(spark, args.input)
         print(json.dumps(load(spark, extract, args.warehouse, allow_violations=args.allow_violations)))
+    elif args.command == "release":
+        from rttflow.sources.extract import read_extract, read_geo_lookup
+        from rttflow.warehouse.release import release_month
+
+        extract, geo = read_extract(spark, args.input), read_geo_lookup(spark, args.input)
+        checks = release_month(spark, extract, geo, args.warehouse, allow_violations=args.allow_violations)
+        checks.show(truncate=False)
+        return 0 if checks.first()["published"] else 1
     elif args.command == "refresh-regions":
         from rttflow.sources.extract import read_geo_lookup
         from rttflow.warehouse.load import refresh_regions
