@@ -7,7 +7,8 @@ import re
 import tempfile
 
 from rttflow import jobs
-from rttflow.operators.lines import kept_lines, line_periods
+from rttflow.operators import lines
+from rttflow.operators.lines import distinct_fact_lines, distinct_lines, kept_lines, line_periods
 from rttflow.operators.measures import FactSet
 from rttflow.plans import reports
 from rttflow.sources.extract import read_extract
@@ -61,3 +62,21 @@ def test_warehouse_reports_prune_month_partitions(spark):
     assert df.first().breach_rate_pct == 52.27
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(period_date" in plan and "subquery" in plan.split("PartitionFilters")[1][:400]
+
+
+def test_only_lines_that_may_repeat_are_shuffled_whole(spark, data_root):
+    plan = plan_text(distinct_fact_lines(read_extract(spark, os.path.join(data_root, "sf0.001")))).splitlines()
+    union = next(i for i, node in enumerate(plan) if "Union" in node)
+    second = plan[union].index("Union") * " " + "+- "
+    split = next(i for i, node in enumerate(plan) if i > union and node.startswith(second))
+    unique, compared = "\n".join(plan[union:split]), "\n".join(plan[split:])
+    assert "LeftAnti" in unique and not re.search(r"Exchange hashpartitioning\(.*counts", unique)
+    assert "LeftSemi" in compared and re.search(r"Exchange hashpartitioning\(.*counts", compared)
+
+
+def test_lines_that_share_a_hash_slot_are_compared_whole(spark, monkeypatch):
+    extract = make_extract(spark, [*hand_rows(), *hand_rows()[:3]])
+    apart = sorted(map(str, distinct_lines(extract).collect()))
+    monkeypatch.setattr(lines, "HASH_SLOTS", 1)
+    assert sorted(map(str, distinct_lines(extract).collect())) == apart
+    assert len(apart) == len(hand_rows())
