@@ -17,7 +17,7 @@ from rttflow.operators.lines import distinct_lines, fact_lines_of
 from rttflow.sources.extract import Extract
 from rttflow.sources.manifest import file_manifest
 from rttflow.warehouse.load import StepHook, _noop, store_facts, store_members
-from rttflow.warehouse.store import Warehouse, work_root
+from rttflow.warehouse.store import Warehouse, stored, work_root
 
 
 def resubmissions(wh: Warehouse, extract: Extract) -> DataFrame:
@@ -43,7 +43,7 @@ def restate(spark: SparkSession, extract: Extract, root: str, on_step: StepHook
     if todo.isEmpty():
         return 0
     names = [r["source_file"] for r in todo.collect()]  # one per delivered file
-    distinct = distinct_lines(extract, extract.rows.where(F.col("source_file").isin(names))).checkpoint(eager=True)
+    distinct = stored(distinct_lines(extract, extract.rows.where(F.col("source_file").isin(names))), "lines")
     store_members(wh, extract, distinct, on_step)
     store_facts(wh, fact_lines_of(distinct), on_step)
     todo.withColumn("restated_at", F.current_timestamp()).write.mode("append").parquet(wh.path("restated"))
