@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 
@@ -90,3 +91,13 @@ def test_csv_months_load_from_the_command_line(spark):
     assert sorted((r.period_date.month, r.rtt_part_type, r.band_id, r.patient_count) for r in facts) == [
         (3, "A", 1, 5), (4, "A", 1, 7), (4, "A", 2, 2), (4, "A", 3, 1),
     ]
+
+
+def test_compressed_files_go_by_their_csv_name(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = os.path.join(folder, "2026-04-s00-full-extract.csv.gz")
+    with gzip.open(path, "wt", encoding="utf-8-sig") as f:  # a made-up line
+        f.write(HEADER + "\nRTT-April-2026,P1,Provider,I1,Board,C1,Comm,,,C_100,Surgery,A,7,2,1\n")
+    extract = read_extract_csv(spark, [path])
+    assert extract.loaded_file_names == ["2026-04-s00-full-extract.csv"]
+    assert [(r.line_no, r.gt_104_weeks) for r in extract.rows.collect()] == [(1, 1)]
