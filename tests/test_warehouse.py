@@ -237,3 +237,24 @@ def test_region_refresh_replaces_tables_and_reports_matches(spark, extract):
     wh = Warehouse(spark, root)
     assert sorted(r.icb_code for r in wh.read("dim_icb_region_map").collect()) == ["I1", "I3"]
     assert wh.read("dim_regions").count() == 2
+
+
+def test_facts_of_several_partitions_are_written_without_sorting_them(spark, extract, monkeypatch):
+    """More files stay open per task while the facts are written, and only then; with one open file the rest is sorted, with the same result."""
+    from pyspark.sql import DataFrameWriter
+
+    from rttflow.warehouse import load as loading
+
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        seen[os.path.basename(path)] = int(spark.conf.get(name))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    for files in (loading.OPEN_PARTITIONS, 1):
+        monkeypatch.setattr(loading, "OPEN_PARTITIONS", files)
+        root = fresh_root()
+        load(spark, extract, root)
+        assert (seen["facts"], seen["published"], int(spark.conf.get(name))) == (files, 0, 0)
+        assert as_bag(Warehouse(spark, root).facts().collect()) == expected(extract)
