@@ -10,9 +10,10 @@ from rttflow import jobs
 from rttflow.operators import lines
 from rttflow.operators.lines import distinct_fact_lines, distinct_lines, kept_lines, line_periods
 from rttflow.operators.measures import FactSet
-from rttflow.plans import reports
+from rttflow.plans import loading, reports
 from rttflow.sources.extract import read_extract
 from rttflow.warehouse.load import load
+from rttflow.warehouse.staging import stage_lines
 from tests.fixtures import hand_rows, line, make_extract
 
 BAD_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -80,3 +81,22 @@ def test_lines_that_share_a_hash_slot_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(lines, "HASH_SLOTS", 1)
     assert sorted(map(str, distinct_lines(extract).collect())) == apart
     assert len(apart) == len(hand_rows())
+
+
+def test_rejected_lines_are_found_without_reading_the_delivery_again(spark, data_root):
+    extract = read_extract(spark, os.path.join(data_root, "sf0.001"))
+    assert any("waitlist_rows" in f for f in extract.rows.inputFiles())
+    assert not any("waitlist_rows" in f for f in loading.rejected_lines(extract).inputFiles())
+
+
+def test_staged_lines_are_the_distinct_ones_and_the_repeats(spark, monkeypatch):
+    rows = hand_rows()
+    again = [rows[0][:1] + (n,) + rows[0][2:] for n in (7, 9)]  # the first line twice more, under other numbers
+    extract = make_extract(spark, [*rows, *again, rows[4]])
+    want = distinct_lines(extract)
+    for slots in (lines.HASH_SLOTS, 1):
+        monkeypatch.setattr(lines, "HASH_SLOTS", slots)
+        staged = stage_lines(extract)
+        assert sorted(map(str, staged.distinct.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+        assert sorted(staged.repeats.collect()) == [(rows[0][0], 7), (rows[0][0], 9)]
+        assert staged.delivered.count() == len(rows) + 3
